@@ -163,10 +163,13 @@ def caseload_from_levels(agg: DataFrame) -> DataFrame:
     )
 
 
-def cost_from_levels(agg: DataFrame) -> DataFrame:
-    """Cost measures: the nine indicators of the cost table, wide."""
-    aufwand = _money("N_Aufwand", COST_MONEY)
-    ertrag = _money("N_Ertrag", COST_MONEY)
+def cost_from_levels(agg: DataFrame, money: Sequence[str] = COST_MONEY) -> DataFrame:
+    """Cost measures: the nine indicators of the cost table, wide.
+
+    ``money`` is the money-column layout the aggregate was built with (it
+    fixes the NULL-mask bits); it must contain expense and income."""
+    aufwand = _money("N_Aufwand", money)
+    ertrag = _money("N_Ertrag", money)
     netto = aufwand - ertrag
     pumt = _person_months()
     return agg.select(

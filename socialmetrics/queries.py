@@ -8,10 +8,28 @@ as a lazy DataFrame. Parameters keep the defaults documented at the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
 
-from socialmetrics.operators import domains, enrich, indicators, selection
-from socialmetrics.sources import open_tables
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from socialmetrics import streaming
+from socialmetrics.operators import (
+    analytics,
+    approximate,
+    comparisons,
+    domains,
+    dossiers,
+    enrich,
+    indicators,
+    quality,
+    requests,
+    selection,
+    timeline,
+)
+from socialmetrics.plans import jobs
+from socialmetrics.session import new_work_dir
+from socialmetrics.sources import load_municipality_cantons, open_tables
 
 
 def _enriched(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,3 +160,367 @@ def year_domain(spark: SparkSession, folder: str) -> DataFrame:
     """Selectable years, ascending."""
     t = open_tables(spark, folder)
     return domains.year_domain(t.case_records, t.labels)
+
+
+def component_share_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Each municipality's component shares against the ``Alle`` shares."""
+    shares = indicators.component_shares_from_sums(
+        indicators.component_sums(_enriched(spark, folder)), ordered=False
+    )
+    return comparisons.component_share_gap(shares)
+
+
+# Comparisons ---------------------------------------------------------------
+
+
+def assistance_rate_corrected(spark: SparkSession, folder: str) -> DataFrame:
+    """All-municipality rate with each municipality's population once."""
+    return comparisons.assistance_rate_corrected(_enriched(spark, folder))
+
+
+def cost_per_inhabitant(spark: SparkSession, folder: str) -> DataFrame:
+    """Net social-assistance expense per inhabitant."""
+    return comparisons.cost_per_inhabitant(_enriched(spark, folder))
+
+
+def inkasso_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """What collection-only dossiers recover."""
+    return comparisons.inkasso_recovery(_enriched(spark, folder))
+
+
+def canton_caseload(spark: SparkSession, folder: str) -> DataFrame:
+    """Caseload per canton, year and case type."""
+    t = open_tables(spark, folder)
+    enriched = enrich.enrich(t.case_records, t.population, t.labels)
+    return comparisons.canton_caseload(enriched, load_municipality_cantons(t.register))
+
+
+def canton_cost_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """Gross and net cost per canton and year."""
+    t = open_tables(spark, folder)
+    enriched = enrich.enrich(t.case_records, t.population, t.labels)
+    return comparisons.canton_cost_indicators(enriched, load_municipality_cantons(t.register))
+
+
+def size_class_cost_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """Net expense per person and rate per municipality size class."""
+    return comparisons.size_class_cost_indicators(_enriched(spark, folder))
+
+
+def year_over_year_cost_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cost indicator against the previous year."""
+    long = indicators.cost_long(indicators.cost_wide_levels(_enriched(spark, folder)))
+    return comparisons.year_over_year_change(long)
+
+
+def municipality_cost_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Municipalities ranked per year by net expense per person."""
+    detail = indicators.cost_wide_levels(_enriched(spark, folder), (indicators.DETAIL,))
+    return comparisons.municipality_cost_ranking(detail)
+
+
+# Dossiers ------------------------------------------------------------------
+
+
+def dossier_support_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Span and volume of support per dossier."""
+    return dossiers.dossier_support_history(open_tables(spark, folder).case_records)
+
+
+def dossier_case_type_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Year-to-year flows between case types, entry and exit."""
+    return dossiers.dossier_case_type_transitions(open_tables(spark, folder).case_records)
+
+
+def cross_municipality_dossiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Dossiers in more than one municipality in one year."""
+    return dossiers.cross_municipality_dossiers(open_tables(spark, folder).case_records)
+
+
+def household_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Dossiers per number of persons, per year."""
+    return dossiers.household_size_distribution(open_tables(spark, folder).case_records)
+
+
+def top_cost_dossiers(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    """The ``k`` dossiers with the highest net expense per year."""
+    return dossiers.top_cost_dossiers(_enriched(spark, folder), k)
+
+
+def dossier_support_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Spells of consecutive support years per dossier."""
+    return dossiers.dossier_support_spells(open_tables(spark, folder).case_records)
+
+
+def dossier_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Dossiers moving between municipalities from one year to the next."""
+    return dossiers.dossier_moves(open_tables(spark, folder).case_records)
+
+
+# Approximations ------------------------------------------------------------
+
+
+def approx_dossier_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch-based distinct dossier counts per caseload group."""
+    return approximate.approx_dossier_counts(_enriched(spark, folder))
+
+
+def approx_net_expense_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quantiles of net expense per person row and year."""
+    return approximate.approx_net_expense_quantiles(_enriched(spark, folder))
+
+
+def sampled_cost_totals(spark: SparkSession, folder: str, fraction: float = 0.1) -> DataFrame:
+    """Yearly expense totals estimated from a Bernoulli sample of rows."""
+    return approximate.sampled_cost_totals(_enriched(spark, folder), fraction)
+
+
+# Data quality --------------------------------------------------------------
+
+
+def case_record_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Failing rows per data-quality check."""
+    t = open_tables(spark, folder)
+    return quality.case_record_quality_report(t.case_records, t.population, t.labels)
+
+
+def duplicate_record_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Case records delivered more than once."""
+    return quality.duplicate_record_report(open_tables(spark, folder).case_records)
+
+
+def unmatched_municipalities(spark: SparkSession, folder: str) -> DataFrame:
+    """Years and numbers whose rows drop out of the indicators."""
+    t = open_tables(spark, folder)
+    return quality.unmatched_municipalities(t.case_records, t.population, t.labels)
+
+
+def label_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Register names shared by several numbers."""
+    return quality.label_name_collisions(open_tables(spark, folder).register)
+
+
+def population_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Population keys with more than one row."""
+    return quality.population_key_conflicts(open_tables(spark, folder).population)
+
+
+# Export times --------------------------------------------------------------
+
+
+def late_arrivals_by_year(spark: SparkSession, folder: str, late_days: int = 90) -> DataFrame:
+    """Rows exported during or long after their support year."""
+    return timeline.late_arrivals_by_year(open_tables(spark, folder).case_records, late_days)
+
+
+def caseload_as_of(spark: SparkSession, folder: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """The caseload table counting only rows exported by ``as_of`` (default:
+    all rows exported so far)."""
+    t = open_tables(spark, folder)
+    records = timeline.exported_by(t.case_records, as_of)
+    enriched = enrich.enrich(records, t.population, t.labels)
+    return indicators.caseload_long(indicators.caseload_wide_levels(enriched))
+
+
+def annual_extract_cutoff(case_records: DataFrame, days: int = 75) -> tuple[dt.datetime, dt.datetime]:
+    """(end of the latest annual extract, latest export time): the extract
+    of the last support year closes ``days`` after that year ends; later
+    exports are corrections."""
+    row = case_records.agg(F.max("N_Jahr"), F.max("exported_at")).first()
+    last_year, latest = row[0], row[1]
+    cutoff = dt.datetime(last_year + 1, 1, 1) + dt.timedelta(days=days)
+    return cutoff, latest
+
+
+def indicator_revisions(
+    spark: SparkSession,
+    folder: str,
+    before: dt.datetime | None = None,
+    after: dt.datetime | None = None,
+) -> DataFrame:
+    """Cost indicators revised between two export times (default: the end
+    of the latest annual extract and the latest export)."""
+    t = open_tables(spark, folder)
+    if before is None or after is None:
+        cutoff, latest = annual_extract_cutoff(t.case_records)
+        before = before or cutoff
+        after = after or latest
+
+    def costs_as_of(moment):
+        records = timeline.exported_by(t.case_records, moment)
+        enriched = enrich.enrich(records, t.population, t.labels)
+        return indicators.cost_long(indicators.cost_wide_levels(enriched))
+
+    return timeline.revisions(
+        costs_as_of(before), costs_as_of(after), ["year", "municipality_nr", "municipality", "name"]
+    )
+
+
+# Jobs that write -----------------------------------------------------------
+
+
+def build_benchmark_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the three indicator tables; return their long rows."""
+    t = open_tables(spark, folder)
+    out = out_dir or new_work_dir(spark, "benchmark-tables")
+    return jobs.build_benchmark_tables(t.case_records, t.population, t.labels, out)
+
+
+def upsert_indicator_tables(
+    spark: SparkSession,
+    folder: str,
+    out_dir: str | None = None,
+    previous: dt.datetime | None = None,
+    watermark: dt.datetime | None = None,
+) -> DataFrame:
+    """Refresh written tables from ``previous`` to ``watermark``.
+
+    With no folder given, the tables are first built in a new folder from
+    the rows exported up to ``previous`` (default: end of the latest annual
+    extract), then refreshed up to ``watermark`` (default: latest export)."""
+    t = open_tables(spark, folder)
+    if previous is None or watermark is None:
+        cutoff, latest = annual_extract_cutoff(t.case_records)
+        previous = previous or cutoff
+        watermark = watermark or latest
+    if out_dir is None:
+        out_dir = new_work_dir(spark, "benchmark-tables")
+        jobs.build_benchmark_tables(
+            timeline.exported_by(t.case_records, previous), t.population, t.labels, out_dir
+        )
+    return jobs.upsert_indicator_tables(
+        t.case_records, t.population, t.labels, out_dir, previous, watermark
+    )
+
+
+def write_case_records_by_year(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Store the case records partitioned by year; rows per year."""
+    out = out_dir or new_work_dir(spark, "case-records-by-year")
+    return jobs.write_case_records_by_year(open_tables(spark, folder).case_records, out)
+
+
+def quarantine_case_records(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write accepted and quarantined rows; return the quarantined ones."""
+    t = open_tables(spark, folder)
+    out = out_dir or new_work_dir(spark, "quarantine")
+    return jobs.quarantine_case_records(t.case_records, t.population, t.labels, out)
+
+
+# Dashboard requests --------------------------------------------------------
+
+
+def published_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The three indicator tables built and written to a new work folder,
+    read back as one long table."""
+    t = open_tables(spark, folder)
+    out = new_work_dir(spark, "benchmark-tables")
+    return jobs.build_benchmark_tables(t.case_records, t.population, t.labels, out)
+
+
+def serve_view_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every saved dashboard request answered with its chart's rows."""
+    t = open_tables(spark, folder)
+    return requests.serve_view_requests(t.view_requests, published_tables(spark, folder))
+
+
+def view_request_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved requests naming unknown datasets, years, names or indicators."""
+    t = open_tables(spark, folder)
+    return requests.view_request_validation(
+        t.view_requests,
+        domains.year_domain(t.case_records, t.labels),
+        domains.municipality_domain(t.case_records, t.labels),
+    )
+
+
+def requested_indicator_popularity(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per dataset and indicator."""
+    return requests.requested_indicator_popularity(open_tables(spark, folder).view_requests)
+
+
+def top_requested_municipalities(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The ``k`` municipality names in most requests."""
+    return requests.top_requested_municipalities(open_tables(spark, folder).view_requests, k)
+
+
+def approx_requested_municipalities(spark: SparkSession, folder: str) -> DataFrame:
+    """Heavy-hitter municipality names in bounded memory."""
+    return requests.approx_requested_municipalities(open_tables(spark, folder).view_requests)
+
+
+# Streams -------------------------------------------------------------------
+
+
+def _extract_files(folder: str, name: str) -> str:
+    """Glob of the extract files of table ``name`` in ``folder``: the table
+    itself and any further extract delivered beside it."""
+    return f"{folder.rstrip('/')}/{name}*.parquet"
+
+
+def _stream_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    t = open_tables(spark, folder)
+    records = streaming.case_record_stream(spark, _extract_files(folder, "case_records"))
+    return streaming.stream_indicator_table(
+        spark, records, t.population, t.labels, new_work_dir(spark, f"stream-{table}"), table
+    )
+
+
+def stream_caseload_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """The caseload table kept current from a stream of extract files."""
+    return _stream_table(spark, folder, streaming.CASELOAD)
+
+
+def stream_cost_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """The cost table kept current from a stream of extract files."""
+    return _stream_table(spark, folder, streaming.COSTS)
+
+
+def stream_component_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """The component-share table kept current from a stream."""
+    return _stream_table(spark, folder, streaming.COMPONENTS)
+
+
+def stream_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Late-arrival counts kept current from a stream of extract files."""
+    records = streaming.case_record_stream(spark, _extract_files(folder, "case_records"))
+    return streaming.stream_late_arrivals(spark, records, new_work_dir(spark, "stream-late"))
+
+
+def stream_view_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests answered as they arrive, each request id once."""
+    published = published_tables(spark, folder)
+    stream = streaming.view_request_stream(spark, _extract_files(folder, "view_requests"))
+    return streaming.stream_view_requests(
+        spark, stream, published, new_work_dir(spark, "stream-requests")
+    )
+
+
+# Analytics -----------------------------------------------------------------
+
+
+def _cost_detail(spark: SparkSession, folder: str) -> DataFrame:
+    return indicators.cost_wide_levels(_enriched(spark, folder), (indicators.DETAIL,))
+
+
+def benchmark_outlier_trimming(spark: SparkSession, folder: str) -> DataFrame:
+    """Iteratively trimmed per-year benchmark of net expense per person."""
+    return analytics.benchmark_outlier_trimming(_cost_detail(spark, folder))
+
+
+def cost_structure_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """K-means clusters of municipality cost structures."""
+    shares = indicators.component_shares_from_sums(
+        indicators.component_sums(_enriched(spark, folder), (indicators.DETAIL,)), ordered=False
+    )
+    return analytics.cost_structure_clusters(shares)
+
+
+def net_expense_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next year's net expense per person from each municipality's trend."""
+    return analytics.net_expense_forecast(_cost_detail(spark, folder))
+
+
+def inkasso_transition_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Probabilities that current social-assistance dossiers stay, move to
+    collection only or leave support next year."""
+    return analytics.inkasso_transition_model(open_tables(spark, folder).case_records)

@@ -1 +1,23 @@
 """Structured Streaming jobs that keep the tables current."""
+
+from socialmetrics.streaming.jobs import (
+    CASELOAD,
+    COMPONENTS,
+    COSTS,
+    case_record_stream,
+    stream_indicator_table,
+    stream_late_arrivals,
+    stream_view_requests,
+    view_request_stream,
+)
+
+__all__ = [
+    "CASELOAD",
+    "COMPONENTS",
+    "COSTS",
+    "case_record_stream",
+    "stream_indicator_table",
+    "stream_late_arrivals",
+    "stream_view_requests",
+    "view_request_stream",
+]
