@@ -16,15 +16,14 @@ enriched AS (
     JOIN labels l ON c.N_GemeindeNr = l.nr
     JOIN pop p ON p.Jahr = c.N_Jahr AND p.ID_Gemeinde = c.N_GemeindeNr
 ),
-social AS (SELECT * FROM enriched WHERE case_type = 'SHDossier'),
-sums AS (
+co_sums AS (
     SELECT N_Jahr AS year, N_GemeindeNr AS municipality_nr, GDENAME AS municipality,
            (count(DISTINCT N_DossierNr) + max(CASE WHEN N_DossierNr IS NULL THEN 1 ELSE 0 END))::BIGINT AS Dossier,
            count(*)::BIGINT AS Personen,
            (CASE WHEN count(N_AzMonate) = count(*) THEN sum(N_AzMonate) END)::BIGINT AS PUMt,
            CASE WHEN count(N_Aufwand) = count(*) THEN sum(N_Aufwand) END AS Aufwand,
            CASE WHEN count(N_Ertrag) = count(*) THEN sum(N_Ertrag) END AS Ertrag
-    FROM social
+    FROM enriched WHERE case_type = 'SHDossier'
     GROUP BY N_Jahr, N_GemeindeNr, GDENAME
     UNION ALL
     SELECT N_Jahr AS year, NULL::BIGINT AS municipality_nr, 'Alle' AS municipality,
@@ -33,10 +32,10 @@ sums AS (
            (CASE WHEN count(N_AzMonate) = count(*) THEN sum(N_AzMonate) END)::BIGINT AS PUMt,
            CASE WHEN count(N_Aufwand) = count(*) THEN sum(N_Aufwand) END AS Aufwand,
            CASE WHEN count(N_Ertrag) = count(*) THEN sum(N_Ertrag) END AS Ertrag
-    FROM social
+    FROM enriched WHERE case_type = 'SHDossier'
     GROUP BY N_Jahr
 ),
-wide AS (
+co_wide AS (
     SELECT year, municipality_nr, municipality, Dossier, Personen, PUMt,
            Aufwand::DECIMAL(28, 2) AS Aufwand,
            Ertrag::DECIMAL(28, 2) AS Ertrag,
@@ -44,15 +43,19 @@ wide AS (
            (Aufwand - Ertrag)::DECIMAL(29, 2) AS Nettoaufwand,
            (Aufwand - Ertrag)::DOUBLE / nullif(Personen, 0)::DOUBLE AS NettoaufwandpP,
            (Aufwand - Ertrag)::DOUBLE / nullif(PUMt, 0)::DOUBLE AS NettoaufwandpPm
-    FROM sums
+    FROM co_sums
+),
+co_long AS (
+    SELECT w.year, w.municipality_nr, w.municipality, v.name, v.value
+    FROM co_wide w,
+         LATERAL (VALUES ('Dossier', w.Dossier::DOUBLE),
+                         ('Personen', w.Personen::DOUBLE),
+                         ('PUMt', w.PUMt::DOUBLE),
+                         ('Aufwand', w.Aufwand::DOUBLE),
+                         ('Ertrag', w.Ertrag::DOUBLE),
+                         ('Ertragsanteil', w.Ertragsanteil::DOUBLE),
+                         ('Nettoaufwand', w.Nettoaufwand::DOUBLE),
+                         ('NettoaufwandpP', w.NettoaufwandpP::DOUBLE),
+                         ('NettoaufwandpPm', w.NettoaufwandpPm::DOUBLE)) v(name, value)
 )
-SELECT w.year, w.municipality_nr, w.municipality, v.name, v.value
-FROM wide w, LATERAL (VALUES ('Dossier', w.Dossier::DOUBLE),
-                             ('Personen', w.Personen::DOUBLE),
-                             ('PUMt', w.PUMt::DOUBLE),
-                             ('Aufwand', w.Aufwand::DOUBLE),
-                             ('Ertrag', w.Ertrag::DOUBLE),
-                             ('Ertragsanteil', w.Ertragsanteil::DOUBLE),
-                             ('Nettoaufwand', w.Nettoaufwand::DOUBLE),
-                             ('NettoaufwandpP', w.NettoaufwandpP::DOUBLE),
-                             ('NettoaufwandpPm', w.NettoaufwandpPm::DOUBLE)) v(name, value)
+SELECT * FROM co_long

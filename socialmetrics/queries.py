@@ -328,7 +328,7 @@ def annual_extract_cutoff(case_records: DataFrame, days: int = 75) -> tuple[dt.d
     exports are corrections."""
     row = case_records.agg(F.max("N_Jahr"), F.max("exported_at")).first()
     last_year, latest = row[0], row[1]
-    cutoff = dt.datetime(last_year + 1, 1, 1) + dt.timedelta(days=days)
+    cutoff = dt.datetime(last_year + 1, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(days=days)
     return cutoff, latest
 
 
