@@ -12,8 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from socialmetrics.catalogue import SOCIAL_ASSISTANCE, TOTAL_LABEL
+from socialmetrics.catalogue import TOTAL_LABEL
 from socialmetrics.functions import approx_distinct_null_as_value
+from socialmetrics.operators.enrich import social_assistance_rows
 
 # Relative standard deviation of the distinct-count sketches. At 1% the 5%
 # error bound is five standard deviations; small groups are counted almost
@@ -65,9 +66,8 @@ def approx_net_expense_quantiles(
     """Approximate quantiles of net expense per social-assistance person row,
     per year, with the exact number of rows. Each value is an observed row
     value whose rank is within n / accuracy of q n."""
-    rows = enriched.where(
-        (F.col("case_type") == SOCIAL_ASSISTANCE)
-        & F.col("N_Aufwand").isNotNull()
+    rows = social_assistance_rows(enriched).where(
+        F.col("N_Aufwand").isNotNull()
         & F.col("N_Ertrag").isNotNull()
     ).select(
         F.col("N_Jahr").alias("year"),
@@ -89,7 +89,7 @@ def sampled_cost_totals(enriched: DataFrame, fraction: float = 0.1, seed: int |
     Bernoulli sample of person rows (each row kept with probability
     ``fraction``), scaled by 1 / fraction. Rows with a NULL term are skipped
     in the sum they would make NULL."""
-    rows = enriched.where(F.col("case_type") == SOCIAL_ASSISTANCE).select(
+    rows = social_assistance_rows(enriched).select(
         F.col("N_Jahr").alias("year"), "N_Aufwand", "N_Ertrag"
     )
     sample = rows.sample(withReplacement=False, fraction=fraction, seed=seed)

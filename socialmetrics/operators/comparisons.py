@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from socialmetrics.catalogue import COLLECTION_ONLY, SOCIAL_ASSISTANCE, TOTAL_LABEL
+from socialmetrics.catalogue import TOTAL_LABEL
 from socialmetrics.functions import distinct_count_null_as_value, ratio, strict, strict_sum
+from socialmetrics.operators.enrich import collection_only_rows, social_assistance_rows
 from socialmetrics.operators.indicators import aggregate_levels, measure_rows
 from socialmetrics.operators.joins import bounded_broadcast
 
@@ -21,7 +22,7 @@ INKASSO_MONEY = ("N_Ertrag", "N_PersRE", "N_Alimente", "N_Aufwand")
 
 
 def _social(enriched: DataFrame) -> DataFrame:
-    return enriched.where(F.col("case_type") == SOCIAL_ASSISTANCE)
+    return social_assistance_rows(enriched)
 
 
 def assistance_rate_corrected(enriched: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def inkasso_recovery(enriched: DataFrame) -> DataFrame:
     """What collection-only case files recover, per year and municipality and
     for ``Alle``: dossiers, persons, income, repayments, maintenance and the
     (non-positive) expense. Sums are NULL if any input is NULL."""
-    collection = enriched.where(F.col("case_type") == COLLECTION_ONLY)
+    collection = collection_only_rows(enriched)
     agg = aggregate_levels(measure_rows(collection, INKASSO_MONEY), INKASSO_MONEY, False)
     bit = {c: 2 + i for i, c in enumerate(INKASSO_MONEY)}
     return agg.select(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from socialmetrics.catalogue import COLLECTION_ONLY, SOCIAL_ASSISTANCE
 from socialmetrics.functions import strict_sum
+from socialmetrics.operators.enrich import social_assistance_rows
 
 
 def _complete(col: str) -> Column:
@@ -178,9 +179,7 @@ def top_cost_dossiers(enriched: DataFrame, k: int = 100) -> DataFrame:
     before the shuffle, so each task sends at most ``k`` rows per year to the
     final ranking instead of every dossier.
     """
-    rows = enriched.where(
-        (F.col("case_type") == SOCIAL_ASSISTANCE) & F.col("N_DossierNr").isNotNull()
-    )
+    rows = social_assistance_rows(enriched).where(F.col("N_DossierNr").isNotNull())
     per = rows.groupBy(F.col("N_Jahr").alias("year"), "N_DossierNr").agg(
         (strict_sum("N_Aufwand") - strict_sum("N_Ertrag")).alias("net"),
         F.array_sort(F.collect_set("N_GemeindeNr")).alias("municipalities"),

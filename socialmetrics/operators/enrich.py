@@ -24,6 +24,19 @@ def case_type(expense: Column | str = "N_Aufwand") -> Column:
     return F.when(col > 0, F.lit(SOCIAL_ASSISTANCE)).when(col <= 0, F.lit(COLLECTION_ONLY))
 
 
+def social_assistance_rows(df: DataFrame) -> DataFrame:
+    """Rows of social-assistance cases (positive expense).
+
+    Filtering on the expense itself rather than on the derived case type
+    lets the predicate reach the Parquet scan as a pushed filter."""
+    return df.where(F.col("N_Aufwand") > 0)
+
+
+def collection_only_rows(df: DataFrame) -> DataFrame:
+    """Rows of collection-only cases (zero or negative expense)."""
+    return df.where(F.col("N_Aufwand") <= 0)
+
+
 def case_classification(case_records: DataFrame) -> DataFrame:
     """Every case record with its year, municipality, dossier, expense and
     case type; no join, so every row appears."""

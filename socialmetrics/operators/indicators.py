@@ -32,10 +32,10 @@ from socialmetrics.catalogue import (
     CASELOAD_INDICATORS,
     COMPONENTS,
     COST_INDICATORS,
-    SOCIAL_ASSISTANCE,
     TOTAL_LABEL,
 )
 from socialmetrics.functions import distinct_count_null_as_value, null_mask, ratio, strict
+from socialmetrics.operators.enrich import social_assistance_rows
 
 DETAIL_KEYS = ("year", "municipality_nr", "municipality")
 COST_MONEY = ("N_Aufwand", "N_Ertrag")
@@ -217,14 +217,14 @@ def caseload_wide_levels(enriched: DataFrame, levels: Sequence[str] = BOTH) -> D
 
 def cost_wide_levels(enriched: DataFrame, levels: Sequence[str] = BOTH) -> DataFrame:
     """Cost of social-assistance rows per year and municipality and/or ``Alle``."""
-    social = enriched.where(F.col("case_type") == SOCIAL_ASSISTANCE)
+    social = social_assistance_rows(enriched)
     measures = measure_rows(social, COST_MONEY)
     return cost_from_levels(aggregate_levels(measures, COST_MONEY, False, levels))
 
 
 def component_sums(enriched: DataFrame, levels: Sequence[str] = BOTH) -> DataFrame:
     """The 34 component sums of social-assistance rows, detail and ``Alle``."""
-    social = enriched.where(F.col("case_type") == SOCIAL_ASSISTANCE)
+    social = social_assistance_rows(enriched)
     measures = measure_rows(social, COMPONENT_MONEY)
     return component_sums_from_levels(aggregate_levels(measures, COMPONENT_MONEY, False, levels))
 
