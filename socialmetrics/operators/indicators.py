@@ -99,11 +99,17 @@ def aggregate_levels(
     Returns the keys, ``_is_total``, ``Dossier``, ``Personen`` and the raw
     aggregates (``_months``, ``_pop_max``, ``_pop_sum``, money sums, ``_mask``)
     from which the table measures are derived.
+
+    The additive measures and the distinct dossier count are two separate
+    aggregations joined on the group keys. The sums shrink to one row per
+    group in every task before the shuffle; only the distinct count needs a
+    shuffle at (group, dossier) grain, and it carries three narrow columns
+    instead of every money buffer. Both branches prune the scan to the columns
+    they read.
     """
     detail = [*DETAIL_KEYS] + (["case_type"] if by_case_type else [])
     total = ["year"] + (["case_type"] if by_case_type else [])
-    aggs = [
-        distinct_count_null_as_value("N_DossierNr").alias("Dossier"),
+    sums = [
         F.sum("_rows").alias("Personen"),
         F.sum("_months").alias("_months"),
         F.max("_pop_max").alias("_pop_max"),
@@ -111,26 +117,35 @@ def aggregate_levels(
         *[F.sum(c).alias(c) for c in money],
         F.bit_or("_mask").alias("_mask"),
     ]
+    dossiers = [distinct_count_null_as_value("N_DossierNr").alias("Dossier")]
     if tuple(levels) == (DETAIL,):
-        out = measures.groupBy(*detail).agg(*aggs).withColumn("_is_total", F.lit(False))
+        keys = detail
+        grouped = measures.groupBy(*detail)
+        counted = measures.select(*detail, "N_DossierNr").groupBy(*detail)
+        tag = F.lit(0)
     elif tuple(levels) == (TOTAL,):
-        out = (
-            measures.groupBy(*total)
-            .agg(*aggs)
-            .withColumn("municipality_nr", F.lit(None).cast("bigint"))
-            .withColumn("municipality", F.lit(TOTAL_LABEL))
-            .withColumn("_is_total", F.lit(True))
+        keys = total
+        grouped = measures.groupBy(*total)
+        counted = measures.select(*total, "N_DossierNr").groupBy(*total)
+        tag = F.lit(1)
+    else:
+        keys = detail
+        grouped = measures.groupingSets([detail, total], *detail)
+        counted = measures.select(*detail, "N_DossierNr").groupingSets([detail, total], *detail)
+        tag = F.grouping("municipality_nr")
+    left = grouped.agg(tag.alias("_grouping"), *sums)
+    right = counted.agg(tag.alias("_grouping"), *dossiers)
+    on = [left[k].eqNullSafe(right[k]) for k in [*keys, "_grouping"]]
+    out = left.join(right, on, "inner").select(left["*"], right["Dossier"])
+    out = out.withColumn("_is_total", F.col("_grouping") == 1).drop("_grouping")
+    if "municipality_nr" not in keys:
+        out = out.withColumn("municipality_nr", F.lit(None).cast("bigint")).withColumn(
+            "municipality", F.lit(TOTAL_LABEL)
         )
     else:
-        out = (
-            measures.groupingSets([detail, total], *detail)
-            .agg(F.grouping("municipality_nr").alias("_grouping"), *aggs)
-            .withColumn("_is_total", F.col("_grouping") == 1)
-            .withColumn(
-                "municipality",
-                F.when(F.col("_is_total"), F.lit(TOTAL_LABEL)).otherwise(F.col("municipality")),
-            )
-            .drop("_grouping")
+        out = out.withColumn(
+            "municipality",
+            F.when(F.col("_is_total"), F.lit(TOTAL_LABEL)).otherwise(F.col("municipality")),
         )
     return out
 

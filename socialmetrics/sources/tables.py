@@ -29,6 +29,21 @@ class Tables:
         return load_municipality_labels(self.register)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    A small extract stored as one file with one row group is read by a single
+    task, which would run the joins and the map side of every aggregation on
+    one core. Such a scan is redistributed round-robin over the cores; a large
+    extract already yields many partitions and is left as it is (no shuffle).
+    Filters and column pruning still reach the scan below the redistribution.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
     return f"{folder.rstrip('/')}/{name}.{fmt}"
 
@@ -41,8 +56,8 @@ def open_tables(spark: SparkSession, folder: str, fmt: str = "parquet") -> Table
         return read_source(spark, table_path(folder, name, fmt), fmt)
 
     return Tables(
-        case_records=load_case_records(raw("case_records")),
+        case_records=spread(load_case_records(raw("case_records"))),
         population=load_population(raw("municipality_population")),
         register=raw("municipality_register"),
-        view_requests=load_view_requests(raw("view_requests")),
+        view_requests=spread(load_view_requests(raw("view_requests"))),
     )
