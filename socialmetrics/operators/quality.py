@@ -182,3 +182,47 @@ def population_key_conflicts(population: DataFrame) -> DataFrame:
     return per.where(F.col("rows") >= 2).withColumn(
         "conflict", F.col("distinct_values") > 1
     )
+
+
+# Indicators whose 'Alle' value is the sum of the municipality values.
+ADDITIVE_INDICATORS = ("Personen", "Personen-Monate", "PUMt", "Aufwand", "Ertrag", "Nettoaufwand")
+RELATIVE_TOLERANCE = 1e-9
+
+
+def total_consistency_check(published: DataFrame) -> DataFrame:
+    """Groups of the published caseload and cost tables whose ``Alle`` value
+    breaks a rule: additive indicators must equal the sum of the municipality
+    values (relative 1e-9, or both NULL), and ``Dossier`` must lie between the
+    largest municipality value and their sum. Empty on correct tables.
+
+    One aggregation per (dataset, year, case type, indicator) over a table
+    bounded by years times municipalities times indicators."""
+    names = [*ADDITIVE_INDICATORS, "Dossier"]
+    rows = published.where(
+        F.col("dataset").isin("caseload", "costs") & F.col("name").isin(names)
+    )
+    is_total = F.col("municipality_nr").isNull()
+    detail_value = F.when(~is_total, F.col("value"))
+    groups = rows.groupBy("dataset", "year", "case_type", "name").agg(
+        F.max(F.when(is_total, F.col("value"))).alias("alle"),
+        F.sum(F.when(is_total, 1).otherwise(0)).alias("_totals"),
+        F.sum(detail_value).alias("_sum"),
+        F.count(detail_value).alias("_values"),
+        F.sum(F.when(~is_total, 1).otherwise(0)).alias("_details"),
+        F.max(detail_value).alias("_max"),
+    )
+    detail_sum = F.when(
+        (F.col("_details") > 0) & (F.col("_values") == F.col("_details")), F.col("_sum")
+    )
+    groups = groups.withColumn("detail_sum", detail_sum)
+    both_null = F.col("alle").isNull() & F.col("detail_sum").isNull()
+    scale = F.greatest(F.abs(F.col("alle")), F.abs(F.col("detail_sum")))
+    equal = F.abs(F.col("alle") - F.col("detail_sum")) <= F.lit(RELATIVE_TOLERANCE) * scale
+    additive_ok = both_null | F.coalesce(equal, F.lit(False))
+    bounded_ok = F.coalesce(
+        (F.col("alle") >= F.col("_max")) & (F.col("alle") <= F.col("detail_sum")), F.lit(False)
+    )
+    ok = F.when(F.col("name") == "Dossier", bounded_ok).otherwise(additive_ok)
+    return groups.where(~ok).select(
+        "dataset", "year", "case_type", "name", "alle", "detail_sum"
+    )

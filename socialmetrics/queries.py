@@ -524,3 +524,9 @@ def inkasso_transition_model(spark: SparkSession, folder: str) -> DataFrame:
     """Probabilities that current social-assistance dossiers stay, move to
     collection only or leave support next year."""
     return analytics.inkasso_transition_model(open_tables(spark, folder).case_records)
+
+
+def total_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the published tables, then report every ``Alle`` value that is
+    not consistent with its municipality values (empty when all hold)."""
+    return quality.total_consistency_check(published_tables(spark, folder))

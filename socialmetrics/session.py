@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -26,6 +26,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return folder
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` into the session's checkpoint folder (eager).
+
+    Cuts the lineage of a small intermediate that is read several times, so
+    a lost executor or a repeated read never recomputes it from the case
+    records. Makes sure a checkpoint folder is set first."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
