@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from socialmetrics.catalogue import TOTAL_LABEL
-from socialmetrics.functions import distinct_count_null_as_value, ratio, strict, strict_sum
+from socialmetrics.functions import distinct_count_null_as_value, ratio, strict_sum
 from socialmetrics.operators.enrich import collection_only_rows, social_assistance_rows
-from socialmetrics.operators.indicators import aggregate_levels, measure_rows
+from socialmetrics.operators.indicators import aggregate_levels, measure_rows, money_total
 from socialmetrics.operators.joins import bounded_broadcast
 
 INKASSO_MONEY = ("N_Ertrag", "N_PersRE", "N_Alimente", "N_Aufwand")
@@ -95,7 +95,6 @@ def inkasso_recovery(enriched: DataFrame) -> DataFrame:
     (non-positive) expense. Sums are NULL if any input is NULL."""
     collection = collection_only_rows(enriched)
     agg = aggregate_levels(measure_rows(collection, INKASSO_MONEY), INKASSO_MONEY, False)
-    bit = {c: 2 + i for i, c in enumerate(INKASSO_MONEY)}
     return agg.select(
         F.col("year").cast("int").alias("year"),
         "municipality_nr",
@@ -103,7 +102,7 @@ def inkasso_recovery(enriched: DataFrame) -> DataFrame:
         "Dossier",
         "Personen",
         *[
-            strict(F.col(c), F.col("_mask"), bit[c]).alias(c[2:])
+            money_total(c, INKASSO_MONEY).alias(c[2:])
             for c in ("N_Ertrag", "N_PersRE", "N_Alimente", "N_Aufwand")
         ],
     )

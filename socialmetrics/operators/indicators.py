@@ -11,6 +11,9 @@ Semantics kept on purpose:
 * a sum is NULL as soon as one input is NULL (see ``null_mask``),
 * a NULL dossier number counts as one distinct dossier,
 * ratios are NULL instead of infinite or an error when the divisor is 0,
+* money is summed as whole cents in 64-bit integers (exact, and about twice
+  as fast as decimal buffers) and turned back into decimal(28,2) at the end; a
+  sum beyond the 64-bit range (92 trillion francs) fails loudly,
 * the ``Alle`` rate divides by the population summed over person rows, so each
   municipality's population counts once per person. This understates the rate;
   ``assistance_rate_corrected`` gives the rate with each population once.
@@ -24,6 +27,7 @@ distinct count over the dossier column.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,9 +55,15 @@ TOTAL = "total"
 BOTH = (DETAIL, TOTAL)
 
 
+def cents(col: str) -> Column:
+    """A decimal(18,2) amount as whole cents (exact: the scale is 2)."""
+    return (F.col(col) * F.lit(100)).cast("bigint")
+
+
 def measure_rows(enriched: DataFrame, money: Sequence[str]) -> DataFrame:
     """One measure row per enriched record: keys, dossier, and the additive
-    parts of every measure (row count, sums, population max and sum, NULL mask).
+    parts of every measure (row count, months, population max and sum, money
+    in cents, NULL mask).
     """
     return enriched.select(
         F.col("N_Jahr").alias("year"),
@@ -65,7 +75,7 @@ def measure_rows(enriched: DataFrame, money: Sequence[str]) -> DataFrame:
         F.col("N_AzMonate").cast("bigint").alias("_months"),
         F.col("Einwohnerzahl").alias("_pop_max"),
         F.col("Einwohnerzahl").alias("_pop_sum"),
-        *[F.col(c) for c in money],
+        *[cents(c).alias(c) for c in money],
         null_mask(["N_AzMonate", "Einwohnerzahl", *money]).alias("_mask"),
     )
 
@@ -114,7 +124,7 @@ def aggregate_levels(
         F.sum("_months").alias("_months"),
         F.max("_pop_max").alias("_pop_max"),
         F.sum("_pop_sum").alias("_pop_sum"),
-        *[F.sum(c).alias(c) for c in money],
+        *[F.try_sum(c).alias(c) for c in money],
         F.bit_or("_mask").alias("_mask"),
     ]
     dossiers = [distinct_count_null_as_value("N_DossierNr").alias("Dossier")]
@@ -154,8 +164,22 @@ def _mask() -> Column:
     return F.col("_mask")
 
 
+def money_total(col: str, money: Sequence[str]) -> Column:
+    """The aggregated cents of ``col`` as decimal(28,2), NULL when an input
+    was NULL (bit of ``col`` in the mask, laid out as ``money``).
+
+    ``try_sum`` gives NULL on overflow; with no NULL input that can only mean
+    overflow, which raises an error instead of returning a wrong total."""
+    bit = _MONEY_BIT0 + list(money).index(col)
+    complete = (_mask().bitwiseAND(F.lit(1 << bit))) == 0
+    total = F.col(col)
+    amount = (total.cast("decimal(28,0)") * F.lit(Decimal("0.01"))).cast("decimal(28,2)")
+    overflow = F.raise_error(F.lit(f"total of {col} exceeds the 64-bit cent range"))
+    return F.when(complete & total.isNull(), overflow.cast("decimal(28,2)")).when(complete, amount)
+
+
 def _money(col: str, money: Sequence[str]) -> Column:
-    return strict(F.col(col), _mask(), _MONEY_BIT0 + list(money).index(col))
+    return money_total(col, money)
 
 
 def _person_months() -> Column:
