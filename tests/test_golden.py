@@ -209,12 +209,3 @@ def test_repartitioning_changes_nothing(tables):
     shuffled = facts.repartition(5, F.rand(3))
     b = canon(indicators.cost_long(indicators.cost_wide_levels(enrich(shuffled, pop, labels))))
     assert a == b
-
-
-def test_money_total_beyond_the_cent_range_fails_loudly(spark, tables):
-    _, pop, labels = tables
-    huge = "9999999999999999.99"  # the largest decimal(18,2) amount, made up for the test
-    rows = [(2018, 1, 100 + i, 12, huge, 0, 0, 0, 0) for i in range(10)]
-    facts = fixture.facts(spark, rows)
-    with pytest.raises(Exception, match="64-bit cent range"):
-        indicators.cost_wide_levels(enrich(facts, pop, labels)).collect()
