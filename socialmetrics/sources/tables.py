@@ -38,8 +38,14 @@ def spread(df: DataFrame) -> DataFrame:
     extract already yields many partitions and is left as it is (no shuffle).
     Filters and column pruning still reach the scan below the redistribution.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without direct access to the cluster context (Spark
+        # Connect) leave the scan as it is
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df
 
