@@ -266,3 +266,33 @@ __all__ = [
     "with_canton",
     "year_over_year_change",
 ]
+
+
+def caseload_with_corrected_rate(enriched: DataFrame) -> DataFrame:
+    """The wide caseload table with the ``Alle`` rate counting each
+    municipality's population once (as in :func:`assistance_rate_corrected`)
+    instead of once per person row; municipality rows are unchanged."""
+    from socialmetrics.operators.indicators import caseload_wide_levels
+
+    wide = caseload_wide_levels(enriched)
+    corrected = assistance_rate_corrected(enriched).select(
+        "year", F.col("case_type").alias("_case_type"), F.col("rate").alias("_rate")
+    )
+    joined = wide.join(
+        corrected,
+        (wide["year"] == corrected["year"])
+        & wide["case_type"].eqNullSafe(corrected["_case_type"])
+        & wide["municipality_nr"].isNull(),
+        "left",
+    )
+    quote = F.when(wide["municipality_nr"].isNull(), F.col("_rate")).otherwise(wide["Quote"])
+    return joined.select(
+        wide["year"],
+        wide["municipality_nr"],
+        wide["municipality"],
+        wide["case_type"],
+        wide["Dossier"],
+        wide["Personen"],
+        quote.alias("Quote"),
+        wide["PUMt"],
+    )

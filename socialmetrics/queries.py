@@ -530,3 +530,9 @@ def total_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
     """Build the published tables, then report every ``Alle`` value that is
     not consistent with its municipality values (empty when all hold)."""
     return quality.total_consistency_check(published_tables(spark, folder))
+
+
+def caseload_corrected_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """The long caseload table with the corrected all-municipality rate."""
+    wide = comparisons.caseload_with_corrected_rate(_enriched(spark, folder))
+    return indicators.caseload_long(wide)

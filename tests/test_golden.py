@@ -209,3 +209,19 @@ def test_repartitioning_changes_nothing(tables):
     shuffled = facts.repartition(5, F.rand(3))
     b = canon(indicators.cost_long(indicators.cost_wide_levels(enrich(shuffled, pop, labels))))
     assert a == b
+
+
+def test_caseload_with_corrected_rate(enriched):
+    rows = comparisons.caseload_with_corrected_rate(enriched).collect()
+    got = by_key(rows, "year", "municipality", "case_type")
+    assert set(got) == set(EXPECTED_A)
+    corrected = {
+        (2018, "Alle", SH): 5 / 1750,
+        (2018, "Alle", INK): 2 / 1750,
+        (2019, "Alle", SH): 2 / 1600,
+        (2019, "Alle", None): 1 / 1600,
+    }
+    for key, (dossier, persons, rate, months) in EXPECTED_A.items():
+        r = got[key]
+        assert (r.Dossier, r.Personen, r.PUMt) == (dossier, persons, months)
+        assert close(r.Quote, corrected.get(key, rate)), key
