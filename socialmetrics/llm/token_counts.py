@@ -33,14 +33,14 @@ COMPILED = 500_000
 WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w]|_)+")
 PLAIN = re.compile(r"[!-~À-ÖØ-öø-ž]*")
 #: Splits a full stop or comma from the word before it; they are tokens apart.
-STOP = re.compile(r"(?<=[a-z])([.,])(?=[ \n])")
+STOP = re.compile(r"[.,](?<=[a-z].)(?=[ \n])")
 
 
 def pieces(text: str) -> list[str]:
     """The parts of a text between blanks, A-Z in lower case. Tokens never
     reach over them; concatenating their tokens gives those of the text."""
     lowered = text.lower() if text.isascii() else text.encode("utf-8", "replace").lower().decode("utf-8")
-    return STOP.sub(r" \1", lowered).replace("\n", " ").split(" ")
+    return STOP.sub(r" \g<0>", lowered).replace("\n", " ").split(" ")
 
 
 def byte_letters() -> list[str]:

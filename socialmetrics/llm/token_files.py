@@ -9,6 +9,7 @@ indexes let a reader take single documents or only the metadata columns.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,10 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from socialmetrics.llm.token_counts import pieces
+from socialmetrics.llm.token_counts import byte_letters, pieces
 
 #: Encoded pieces that a task keeps before it starts anew.
-ENCODED = 500_000
+ENCODED = 1_000_000
+#: End of the letters that have the same class and small letter in all versions
+#: of Unicode and no decomposed form in a normalised text.
+PLAIN_END = "\u0130"
 ROW_GROUP_BYTES = 64 << 20
 PAGE_BYTES = 256 << 10
 LAYOUT = {
@@ -38,41 +42,42 @@ LAYOUT = {
 class PieceEncoder(dict):
     """Token ids of pieces of text, as bytes of little-endian 32-bit integers.
 
-    For tokenizers that drop white space and mark the end of a word in its last
-    token: the ids of a text are those of its pieces in order.
+    For byte-level tokenizers that drop white space: the ids of a text are those
+    of its pieces in order.
     """
 
     def __init__(self, path: str):
         super().__init__()
         self.library = Tokenizer.from_file(path)
-        vocabulary = self.library.get_vocab(with_added_tokens=True)
-        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends[[n for token, n in vocabulary.items() if token.endswith("</w>")]] = True
-        if not self.ends.any():
-            raise ValueError(f"{path}: the tokenizer doesn't mark the ends of words")
-
-    def encode(self, text: str) -> bytes:
-        parts = pieces(text)
-        found = list(map(self.get, parts))
-        if None in found:
-            self.add([part for part, ids in zip(parts, found) if ids is None])
-            found = list(map(self.get, parts))
-        return b"".join(found)
-
-    def add(self, new: list[str]) -> None:
+        self.letters = dict(enumerate(byte_letters()))
+        together, apart = (self.library.encode(text, add_special_tokens=False).ids for text in ("a \n b", "a b"))
+        if together != apart:
+            raise ValueError(f"{path}: the tokenizer doesn't drop white space")
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The token ids of each text; a NULL text has none."""
+        parts = [pieces(text) if text else [] for text in texts]
+        found = [list(map(self.get, of_text)) for of_text in parts]
+        new = {part for of_text, ids in zip(parts, found) if None in ids for part, one in zip(of_text, ids) if one is None}
         if len(self) > ENCODED:
-            kept = set(new)
             self.clear()
-            new = list(kept)
-        # words of letters have one end mark each, so one call can encode many
-        words = [part for part in new if part.isascii() and part.isalpha()]
-        others = [part for part in new if not (part.isascii() and part.isalpha())]
-        encoded = self.library.encode_batch_fast([" ".join(words), *others], add_special_tokens=False)
-        ids = np.array(encoded[0].ids, "<u4")
-        cuts = [0, *(np.flatnonzero(self.ends[ids]) + 1).tolist()]
-        raw = ids.tobytes()
-        self.update((word, raw[4 * a : 4 * b]) for word, a, b in zip(words, cuts, cuts[1:], strict=False))
-        self.update((part, np.array(one.ids, "<u4").tobytes()) for part, one in zip(others, encoded[1:]))
+        self.add(list(new))
+        return [
+            b"".join([self[part] if one is None else one for part, one in zip(of_text, ids)] if None in ids else ids)
+            for of_text, ids in zip(parts, found)
+        ]
+
+    def add(self, new: list[str]) -> None:
+        others = []
+        for part in new:
+            # a word of plain letters goes straight to the merges of the model
+            if part.isalpha() and max(part) < PLAIN_END:
+                letters = part.lower().encode("utf-8").decode("latin-1").translate(self.letters)
+                self[part] = array("I", [token.id for token in self.library.model.tokenize(letters)]).tobytes()
+            else:
+                others.append(part)
+        encoded = self.library.encode_batch_fast(others, add_special_tokens=False)
+        self.update((part, array("I", one.ids).tobytes()) for part, one in zip(others, encoded, strict=True))
 
 
 _encoders: dict[str, PieceEncoder] = {}
@@ -97,7 +102,7 @@ def encoded(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
             # a few long texts can hold as much as thousands of others
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                ids = [(encoder.encode(text) if text else b"") + end for text in part.column("text").to_pylist()]
+                ids = [one + end for one in encoder.encode(part.column("text").to_pylist())]
                 sizes = np.array([len(one) // 4 for one in ids], np.int64)
                 values = pa.Array.from_buffers(pa.int32(), int(sizes.sum()), [None, pa.py_buffer(b"".join(ids))])
                 lists = pa.ListArray.from_arrays(pa.array(np.r_[0, sizes.cumsum()], pa.int32()), values)
