@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from socialmetrics.llm.token_counts import byte_letters, pieces
+from socialmetrics.llm.token_counts import PLAIN, WORDS, byte_letters, pieces
 
 #: Encoded pieces that a task keeps before it starts anew.
 ENCODED = 1_000_000
@@ -50,6 +50,7 @@ class PieceEncoder(dict):
         super().__init__()
         self.library = Tokenizer.from_file(path)
         self.letters = dict(enumerate(byte_letters()))
+        self.specials = [token.content for token in self.library.get_added_tokens_decoder().values()]
         together, apart = (self.library.encode(text, add_special_tokens=False).ids for text in ("a \n b", "a b"))
         if together != apart:
             raise ValueError(f"{path}: the tokenizer doesn't drop white space")
@@ -70,15 +71,20 @@ class PieceEncoder(dict):
     def add(self, new: list[str]) -> None:
         others = []
         for part in new:
-            # a word of plain letters goes straight to the merges of the model
             if part.isalpha() and max(part) < PLAIN_END:
-                letters = part.lower().encode("utf-8").decode("latin-1").translate(self.letters)
-                self[part] = array("I", [token.id for token in self.library.model.tokenize(letters)]).tobytes()
+                self[part] = self.word(part.lower())
+            elif PLAIN.fullmatch(part) and not any(special in part for special in self.specials):
+                self[part] = b"".join([self.get(word) or self.word(word) for word in WORDS.findall(part.lower())])
             else:
                 others.append(part)
         encoded = self.library.encode_batch_fast(others, add_special_tokens=False)
         self.update((part, array("I", one.ids).tobytes()) for part, one in zip(others, encoded, strict=True))
 
+    def word(self, word: str) -> bytes:
+        """A word of plain letters or marks goes straight to the library's merges."""
+        letters = word.encode("utf-8").decode("latin-1").translate(self.letters)
+        return array("I", [token.id for token in self.library.model.tokenize(letters)]).tobytes()
+
 
 _encoders: dict[str, PieceEncoder] = {}
 
