@@ -75,8 +75,10 @@ def distinct_count_null_as_value(col: str) -> Column:
     )
 
 
-def approx_distinct_null_as_value(col: str, rsd: float) -> Column:
-    """HyperLogLog++ distinct estimate plus one when a NULL occurs."""
+def approx_distinct_null_as_value(col: str, log_entries: int) -> Column:
+    """Theta-sketch distinct estimate plus one when a NULL occurs. Up to
+    ``2 ** log_entries`` values are counted exactly."""
+    sketch = F.theta_sketch_agg(F.col(col), log_entries)
     return (
-        F.approx_count_distinct(F.col(col), rsd) + F.max(F.col(col).isNull().cast("bigint"))
+        F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)) + F.max(F.col(col).isNull().cast("bigint"))
     ).cast("double")

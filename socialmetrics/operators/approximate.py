@@ -1,6 +1,6 @@
 """Approximate indicators for fast previews at national scale.
 
-Each estimate runs in bounded memory per group: HyperLogLog++ sketches for
+Each estimate runs in bounded memory per group: theta sketches for
 distinct counts, Greenwald-Khanna summaries for quantiles, and Bernoulli
 sampling for sums. All are Spark built-ins with partial aggregation.
 """
@@ -16,10 +16,9 @@ from socialmetrics.catalogue import TOTAL_LABEL
 from socialmetrics.functions import approx_distinct_null_as_value
 from socialmetrics.operators.enrich import social_assistance_rows
 
-# Relative standard deviation of the distinct-count sketches. At 1% the 5%
-# error bound is five standard deviations; small groups are counted almost
-# exactly by the sketch's linear-counting range.
-DISTINCT_RSD = 0.01
+# The sketches keep 2 ** 14 values: smaller groups are counted exactly, larger
+# ones with a relative standard deviation of 0.8%.
+DISTINCT_LOG_ENTRIES = 14
 
 # Rank accuracy of the quantile summaries: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -27,7 +26,7 @@ QUANTILE_ACCURACY = 10_000
 DEFAULT_QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
 
 
-def approx_dossier_counts(enriched: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_dossier_counts(enriched: DataFrame, log_entries: int = DISTINCT_LOG_ENTRIES) -> DataFrame:
     """Estimated distinct dossiers per year, municipality and case type and
     for ``Alle`` per year and case type, with exact person counts.
 
@@ -43,7 +42,7 @@ def approx_dossier_counts(enriched: DataFrame, rsd: float = DISTINCT_RSD) -> Dat
     )
     agg = rows.groupingSets([keys, ["year", "case_type"]], *keys).agg(
         F.grouping("municipality_nr").alias("_g"),
-        approx_distinct_null_as_value("N_DossierNr", rsd).alias("dossiers_estimate"),
+        approx_distinct_null_as_value("N_DossierNr", log_entries).alias("dossiers_estimate"),
         F.count(F.lit(1)).alias("Personen"),
     )
     return agg.select(

@@ -22,6 +22,7 @@ from socialmetrics.operators import (
     dossiers,
     enrich,
     indicators,
+    known_amounts,
     quality,
     requests,
     selection,
@@ -377,8 +378,14 @@ def upsert_indicator_tables(
 
     With no folder given, the tables are first built in a new folder from
     the rows exported up to ``previous`` (default: end of the latest annual
-    extract), then refreshed up to ``watermark`` (default: latest export)."""
+    extract), then refreshed up to ``watermark`` (default: latest export).
+    Tables in a given folder are refreshed from the watermark they record."""
     t = open_tables(spark, folder)
+    if out_dir is not None and previous is None:
+        recorded = jobs.read_watermark(spark, out_dir)
+        if recorded is None:
+            raise ValueError(f"{out_dir} records no watermark; pass the time up to which its tables are built")
+        previous = dt.datetime.fromisoformat(recorded)
     if previous is None or watermark is None:
         cutoff, latest = annual_extract_cutoff(t.case_records)
         previous = previous or cutoff
@@ -536,3 +543,21 @@ def caseload_corrected_rate(spark: SparkSession, folder: str) -> DataFrame:
     """The long caseload table with the corrected all-municipality rate."""
     wide = comparisons.caseload_with_corrected_rate(_enriched(spark, folder))
     return indicators.caseload_long(wide)
+
+
+# Known amounts and model quality ------------------------------------------
+
+
+def cost_indicators_known_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost indicators over the known amounts, with the rows left out."""
+    return known_amounts.cost_indicators_known_amounts(_enriched(spark, folder))
+
+
+def component_shares_known_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Component shares over the known amounts, with the rows left out."""
+    return known_amounts.component_shares_known_amounts(_enriched(spark, folder))
+
+
+def evaluate_transition_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out accuracy of the collection-transition model."""
+    return analytics.evaluate_transition_model(open_tables(spark, folder).case_records)

@@ -11,16 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this is set to a shared file system and is used as is. Only
-    when it is unset (a local run or a test) a fresh private folder is made and
+    On a cluster it must be set to a shared file system; an error says so
+    otherwise. In a local session without it, a fresh private folder is made and
     registered as the session's checkpoint directory.
     """
+    master = spark.sparkContext.master
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not master.split("[")[0] == "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="run-")
     spark.sparkContext.setCheckpointDir(folder)
     return folder

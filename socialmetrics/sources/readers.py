@@ -58,9 +58,15 @@ def _checked_cast(col: Column, name: str, source_type: T.DataType, target: T.Dat
     that names the column. Floating-point NaN becomes NULL first."""
     if isinstance(source_type, (T.FloatType, T.DoubleType)):
         col = F.when(F.isnan(col), F.lit(None)).otherwise(col)
+    if isinstance(source_type, T.StringType) and isinstance(target, T.NumericType):
+        col = F.when(F.lower(F.trim(col)) != "nan", col)
     if source_type == target:
         return col
     cast = col.try_cast(target)
+    if isinstance(target, T.IntegralType) and not isinstance(source_type, T.IntegralType):
+        # a fraction would be cut off in silence
+        exact = col.try_cast("decimal(38,10)")
+        cast = F.when(exact == F.floor(exact), cast)
     failure = F.raise_error(
         F.concat(
             F.lit(f"column {name}: value '"),

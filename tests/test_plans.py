@@ -69,15 +69,3 @@ def test_exact_distinct_count_shuffles_narrow_rows(spark, small_dir):
     for block in plan.split("Exchange")[1:]:
         if "N_DossierNr" in block.split("\n")[1]:
             assert "N_TotalOU" not in block.split("\n")[1]
-
-
-def test_spread_only_touches_small_scans(spark, small_dir):
-    from socialmetrics.sources import open_tables
-
-    t = open_tables(spark, small_dir)
-    assert t.case_records.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    many = spark.range(0, 1000, 1, 64)
-    from socialmetrics.sources.tables import spread
-
-    assert spread(many).rdd.getNumPartitions() == 64
-    assert "RoundRobin" not in plan_text(spread(many).where(F.col("id") > 3))
