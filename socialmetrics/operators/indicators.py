@@ -1,10 +1,10 @@
 """The three indicator tables: caseload (A), costs (B) and components (C).
 
-Each table is one aggregation over the enriched case records with two grouping
-sets, the detail level (year, municipality[, case type]) and the total level
-(year[, case type]) labelled ``Alle``. One scan and one Expand feed both levels,
-so the total is recomputed from person rows (a dossier seen in two
-municipalities counts once) without a second pass over the data.
+Each table has two levels: the detail level (year, municipality[, case type]) and
+the total level (year[, case type]) labelled ``Alle``. Sums are taken per
+municipality, and those few rows are added up for the total. Distinct dossiers
+can't be added up (one may be seen in two municipalities), so a second, narrow
+pass counts them at both levels.
 
 Semantics kept on purpose:
 
@@ -130,7 +130,9 @@ def aggregate_levels(
         tag = F.lit(1)
     else:
         keys = detail
-        grouped = measures.groupingSets([detail, total], *detail)
+        by_municipality = measures.groupBy(*detail).agg(*sums)
+        grouped = by_municipality.groupingSets([detail, total], *detail)
+        sums = _sums_of_sums(by_municipality, len(detail))
         counted = measures.select(*detail, "N_DossierNr").groupingSets([detail, total], *detail)
         tag = F.grouping("municipality_nr")
     left = grouped.agg(tag.alias("_grouping"), *sums)
@@ -150,6 +152,16 @@ def aggregate_levels(
     return out
 
 
+def _sums_of_sums(by_municipality: DataFrame, n_keys: int) -> list[Column]:
+    """The aggregates after the first ``n_keys`` columns, combined over groups and
+    in the types they have."""
+    combine = {"_pop_max": F.max, "_mask": F.bit_or}
+    return [
+        combine.get(field.name, F.sum)(field.name).cast(field.dataType).alias(field.name)
+        for field in by_municipality.schema.fields[n_keys:]
+    ]
+
+
 def _mask() -> Column:
     return F.col("_mask")
 

@@ -80,8 +80,8 @@ def case_record_quality_report(
 ) -> DataFrame:
     """Failing rows and their share per data-quality check, all eleven checks.
 
-    Ten checks are flags summed in one pass; ``repeated_row`` needs the
-    number of distinct rows, one grouping over all 40 columns.
+    Ten checks are flags summed in one pass; ``repeated_row`` counts what
+    :func:`duplicate_record_report` finds beyond the first row of each group.
     """
     flagged = _with_match_flags(case_records, population, labels)
     any_money_null = F.lit(False)
@@ -106,13 +106,13 @@ def case_record_quality_report(
         F.count(F.lit(1)).alias("_total"),
         *[F.sum(F.coalesce(cond, F.lit(False)).cast("bigint")).alias(name) for name, cond in checks.items()],
     )
-    flag_rows = flags.unpivot(["_total"], list(checks), "check", "rows")
-    copies = case_records.groupBy(*CASE_RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    repeated = copies.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("_total"),
-        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("rows"),
-    ).select("_total", F.lit("repeated_row").alias("check"), "rows")
-    report = flag_rows.unionByName(repeated)
+    repeated = duplicate_record_report(case_records).agg(
+        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint").alias("repeated_row")
+    )
+    names = ["_total", *checks, "repeated_row"]
+    # two rows, each with the columns the other lacks
+    counts = flags.unionByName(repeated, allowMissingColumns=True).agg(*[F.sum(name).alias(name) for name in names])
+    report = counts.unpivot(["_total"], names[1:], "check", "rows")
     return report.select(
         "check",
         F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
@@ -122,11 +122,18 @@ def case_record_quality_report(
 
 def duplicate_record_report(case_records: DataFrame) -> DataFrame:
     """Groups of case records identical in all 40 columns (NULLs equal) with
-    more than one member, with the group size as ``copies``."""
+    more than one member, with the group size as ``copies``.
+
+    A first pass counts 64-bit row hashes, which shuffles one number per record.
+    Only records whose hash occurs again are compared in full, so records with
+    equal hashes but different values stay apart."""
+    hashed = case_records.select(*CASE_RECORD_COLUMNS, F.xxhash64(*CASE_RECORD_COLUMNS).alias("_hash"))
+    again = hashed.groupBy("_hash").agg(F.count("*").alias("n")).where("n > 1").select("_hash")
     return (
-        case_records.groupBy(*CASE_RECORD_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") > 1)
+        hashed.join(again, "_hash", "left_semi")
+        .groupBy(*CASE_RECORD_COLUMNS)
+        .agg(F.count("*").alias("copies"))
+        .where("copies > 1")
     )
 
 

@@ -6,8 +6,8 @@ selects nothing, values match exactly (case, blanks and Unicode form count).
 Where a filter is placed matters for both the answer and the cost:
 
 * years (and, for the caseload table, case types) are part of every grouping
-  set, so they are applied to the case records before aggregating; the filter
-  reaches the Parquet scan and prunes year partitions;
+  set, so they are applied to the case records before aggregating, case types
+  as a range of the expense; both filters reach the Parquet scan;
 * indicators are applied by unpivoting only the chosen ones, so aggregates no
   chosen indicator needs (for example the distinct dossier count) are pruned;
 * municipalities are applied after aggregating, otherwise ``Alle`` would cover
@@ -21,7 +21,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from socialmetrics.catalogue import CASELOAD_INDICATORS, COMPONENT_NAMES, COST_INDICATORS
+from socialmetrics.catalogue import (
+    CASELOAD_INDICATORS,
+    COLLECTION_ONLY,
+    COMPONENT_NAMES,
+    COST_INDICATORS,
+    SOCIAL_ASSISTANCE,
+)
 from socialmetrics.operators.enrich import enrich
 from socialmetrics.operators.indicators import (
     caseload_long,
@@ -43,6 +49,19 @@ def member_of(col: str, values: Sequence | None) -> Column:
     return F.col(col).isin(values)
 
 
+def of_case_types(case_types: Sequence[str] | None) -> Column:
+    """Rows of the chosen case types, stated by the sign of their expense."""
+    if case_types is None:
+        return F.lit(True)
+    expense = F.col("N_Aufwand")
+    chosen = F.lit(False)
+    if SOCIAL_ASSISTANCE in case_types:
+        chosen = chosen | (expense > 0)
+    if COLLECTION_ONLY in case_types:
+        chosen = chosen | (expense <= 0)
+    return chosen
+
+
 def _chosen(all_names: Sequence[str], chosen: Sequence[str] | None) -> Sequence[str]:
     return list(all_names) if chosen is None else [n for n in all_names if n in set(chosen)]
 
@@ -59,8 +78,8 @@ def caseload_selection(
     """Rows of the long caseload table in the chosen years, municipalities,
     case types and indicators. ``Alle`` always covers every municipality; rows
     with a NULL case type pass only when no case-type list is given."""
-    facts = case_records.where(member_of("N_Jahr", years))
-    enriched = enrich(facts, population, labels).where(member_of("case_type", case_types))
+    facts = case_records.where(member_of("N_Jahr", years)).where(of_case_types(case_types))
+    enriched = enrich(facts, population, labels)
     long = caseload_long(caseload_wide_levels(enriched), _chosen(CASELOAD_INDICATORS, indicators))
     return long.where(member_of("municipality", municipalities))
 

@@ -29,7 +29,7 @@ from socialmetrics.operators import (
     timeline,
 )
 from socialmetrics.plans import jobs
-from socialmetrics.session import new_work_dir
+from socialmetrics.session import checkpointed, new_work_dir
 from socialmetrics.sources import load_municipality_cantons, open_tables
 
 
@@ -433,10 +433,10 @@ def serve_view_requests(spark: SparkSession, folder: str) -> DataFrame:
 def view_request_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Saved requests naming unknown datasets, years, names or indicators."""
     t = open_tables(spark, folder)
+    # both domains follow from the few distinct pairs, read from the records once
+    pairs = checkpointed(t.case_records.select("N_Jahr", "N_GemeindeNr").distinct())
     return requests.view_request_validation(
-        t.view_requests,
-        domains.year_domain(t.case_records, t.labels),
-        domains.municipality_domain(t.case_records, t.labels),
+        t.view_requests, domains.year_domain(pairs, t.labels), domains.municipality_domain(pairs, t.labels)
     )
 
 
@@ -516,15 +516,15 @@ def benchmark_outlier_trimming(spark: SparkSession, folder: str) -> DataFrame:
 
 def cost_structure_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """K-means clusters of municipality cost structures."""
-    shares = indicators.component_shares_from_sums(
-        indicators.component_sums(_enriched(spark, folder), (indicators.DETAIL,)), ordered=False
-    )
-    return analytics.cost_structure_clusters(shares)
+    return analytics.cost_structure_clusters(component_shares_known_amounts(spark, folder))
 
 
 def net_expense_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Next year's net expense per person from each municipality's trend."""
-    return analytics.net_expense_forecast(_cost_detail(spark, folder))
+    """Next year's net expense per person from each municipality's trend,
+    over the records whose amounts are known."""
+    costs = cost_indicators_known_amounts(spark, folder)
+    per_person = costs.where("name = 'NettoaufwandpP' and municipality_nr is not null")
+    return analytics.net_expense_forecast(per_person.withColumnRenamed("value", "NettoaufwandpP"))
 
 
 def inkasso_transition_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from socialmetrics import queries
+from socialmetrics.operators import selection
 from socialmetrics.operators.joins import bounded_broadcast
+from socialmetrics.sources import open_tables
 
 
 def plan_text(df) -> str:
@@ -35,9 +37,6 @@ def test_social_assistance_filter_reaches_the_scan(spark, small_dir):
 
 
 def test_year_selection_reaches_the_scan_and_columns_are_pruned(spark, small_dir):
-    from socialmetrics.operators import selection
-    from socialmetrics.sources import open_tables
-
     t = open_tables(spark, small_dir)
     df = selection.cost_selection(
         t.case_records, t.population, t.labels, years=[2020], indicators=["Aufwand"]
@@ -47,6 +46,21 @@ def test_year_selection_reaches_the_scan_and_columns_are_pruned(spark, small_dir
     assert "N_TotalGV" not in plan
 
 
+def test_case_type_selection_reaches_the_scan(spark, small_dir):
+    t = open_tables(spark, small_dir)
+    df = selection.caseload_selection(t.case_records, t.population, t.labels, case_types=["SHDossier"], indicators=["Personen"])
+    assert "GreaterThan(N_Aufwand,0.00)" in plan_text(df)
+
+
+def test_totals_are_summed_from_municipality_rows(spark, small_dir):
+    # the rows that are doubled for the two levels carry no single amounts
+    t = open_tables(spark, small_dir)
+    df = selection.cost_selection(t.case_records, t.population, t.labels, indicators=["Aufwand"])
+    nodes = plan_text(df).split("\n\n")
+    doubled = [node for node in nodes if ") Expand" in node and "N_Aufwand" in node]
+    assert doubled and all("sum" in node or "_mask" in node for node in doubled)
+
+
 def test_bounded_broadcast_falls_back_above_the_bound(spark):
     small = spark.range(10).withColumnRenamed("id", "k")
     big = spark.range(1000).withColumnRenamed("id", "k")
