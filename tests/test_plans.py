@@ -53,12 +53,17 @@ def test_case_type_selection_reaches_the_scan(spark, small_dir):
 
 
 def test_totals_are_summed_from_municipality_rows(spark, small_dir):
-    # the rows that are doubled for the two levels carry no single amounts
     t = open_tables(spark, small_dir)
     df = selection.cost_selection(t.case_records, t.population, t.labels, indicators=["Aufwand"])
     nodes = plan_text(df).split("\n\n")
-    doubled = [node for node in nodes if ") Expand" in node and "N_Aufwand" in node]
-    assert doubled and all("sum" in node or "_mask" in node for node in doubled)
+    # amounts are doubled for the two levels only after they were summed
+    before = [nodes[k - 1] for k, node in enumerate(nodes) if ") Expand" in node and "N_Aufwand" in node]
+    assert before and all(") HashAggregate" in node for node in before)
+
+
+def test_copies_are_found_by_hash_first(spark, small_dir):
+    plan = plan_text(queries.duplicate_record_report(spark, small_dir))
+    assert "xxhash64" in plan and "LeftSemi" in plan
 
 
 def test_bounded_broadcast_falls_back_above_the_bound(spark):
