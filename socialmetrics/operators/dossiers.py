@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from socialmetrics.catalogue import COLLECTION_ONLY, SOCIAL_ASSISTANCE
 from socialmetrics.functions import strict_sum
 from socialmetrics.operators.enrich import social_assistance_rows
+from socialmetrics.session import checkpointed
 
 
 def _complete(col: str) -> Column:
@@ -220,3 +221,49 @@ def dossier_support_spells(case_records: DataFrame) -> DataFrame:
         (F.col("spell_end") - F.col("spell_start") + 1).cast("int").alias("years"),
         F.col("rows").cast("bigint").alias("rows"),
     )
+
+
+def support_duration_survival(case_records: DataFrame) -> DataFrame:
+    """Share of support spells that outlast 1, 2, ... years (Kaplan-Meier), per
+    municipality and, with a NULL ``municipality_nr``, overall.
+
+    A spell is a run of years in which a dossier has rows with positive or
+    missing expense in one municipality; overall, in any. Spells that start in the
+    first year of the data are left out, as their true start is unknown; those that
+    reach the last year still run, so they count as ``at_risk`` only for the years
+    before. Rows without dossier, municipality or year are left out. Repeated rows
+    change nothing; an empty table gives an empty result.
+
+    The records shrink to one row per municipality, dossier and year before the
+    windows, which hold one dossier's years each.
+    """
+    years = (
+        case_records.where("N_DossierNr is not null and N_GemeindeNr is not null and N_Jahr is not null")
+        .where("N_Aufwand > 0 or N_Aufwand is null")
+        .select(F.explode(F.array("N_GemeindeNr", F.lit(None))).alias("municipality_nr"), "N_DossierNr", "N_Jahr")
+        .distinct()
+    )
+    years = checkpointed(years)
+    first, last = _year_bounds(years, "N_Jahr")
+    by_dossier = Window.partitionBy("municipality_nr", "N_DossierNr").orderBy("N_Jahr")
+    spells = (
+        years.withColumn("island", F.col("N_Jahr") - F.row_number().over(by_dossier))
+        .groupBy("municipality_nr", "N_DossierNr", "island")
+        .agg(F.min("N_Jahr").alias("start"), F.max("N_Jahr").alias("end"))
+        .where(F.col("start") > F.lit(first))
+    )
+    lengths = spells.groupBy("municipality_nr", (F.col("end") - F.col("start") + 1).alias("length")).agg(
+        F.count("*").alias("spells"), F.count_if(F.col("end") < F.lit(last)).alias("ended")
+    )
+    at_end = F.col("years") == F.col("length")
+    table = (
+        lengths.withColumn("years", F.explode(F.sequence(F.lit(1), "length")))
+        .groupBy("municipality_nr", "years")
+        .agg(
+            F.sum(F.when(at_end, F.col("ended")).otherwise(F.col("spells"))).alias("at_risk"),
+            F.sum(F.when(at_end, F.col("ended")).otherwise(0)).alias("ended"),
+        )
+        .where("at_risk > 0")
+    )
+    up_to = Window.partitionBy("municipality_nr").orderBy("years")
+    return table.withColumn("survival", F.product(1 - F.col("ended") / F.col("at_risk")).over(up_to))

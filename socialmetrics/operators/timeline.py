@@ -1,4 +1,4 @@
-"""Export-time views: late arrivals, tables as of a past export, revisions.
+"""Export-time views: late arrivals, past states, revisions, expected growth.
 
 Every case record carries the time it was exported. Filtering on
 ``exported_at`` reproduces the table as it stood at any past time, and the
@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from socialmetrics.session import checkpointed
+
 MICROS_PER_DAY = 86_400 * 1_000_000
 
 # Default lateness threshold in days after the end of the support year.
@@ -90,3 +92,47 @@ def revisions(before: DataFrame, after: DataFrame, keys: list[str]) -> DataFrame
         (F.col("after") - F.col("before")).alias("delta"),
     )
     return out.where(~F.col("before").eqNullSafe(F.col("after")))
+
+
+def _first_cutoff() -> Column:
+    """How many years after the first one the cutoff lies by which a row was
+    exported. Cutoffs are 1 April, midnight UTC; the first follows the support
+    year. 0 for rows exported before it."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("exported_at") / 86_400).cast("int"))
+    return F.greatest(F.year(F.add_months(day, -3)) - F.col("N_Jahr"), F.lit(0))
+
+
+def late_correction_nowcast(case_records: DataFrame, closed: int | None = None) -> DataFrame:
+    """Per support year: rows ``reported`` so far, rows ``expected`` once late
+    corrections are in, and their ratio ``completeness``.
+
+    ``closed`` is the year just closed (default: the latest one); rows exported
+    from 1 April after its end on are left out. How much a year still grows from
+    one annual cutoff to the next is taken from all earlier years that have
+    reached both (chain ladder). The records are counted once per year and
+    cutoff; everything after that works on those few counts. An empty table
+    gives an empty result, a year without rows in time a NULL ``completeness``.
+    """
+    counts = checkpointed(
+        case_records.where("N_Jahr is not null").groupBy("N_Jahr", _first_cutoff().alias("age")).agg(F.count("*").alias("n"))
+    )
+    if closed is None:
+        closed = counts.agg(F.max("N_Jahr")).first()[0]
+    ages = F.explode(F.sequence(F.lit(0), F.lit(closed) - F.col("N_Jahr"))).alias("age")
+    reached = counts.where(F.col("N_Jahr") <= F.lit(closed)).select("N_Jahr").distinct().select("N_Jahr", ages)
+    by_age = Window.partitionBy("N_Jahr").orderBy("age")
+    totals = reached.join(counts, ["N_Jahr", "age"], "left").select(
+        "N_Jahr", "age", F.coalesce(F.sum("n").over(by_age), F.lit(0)).alias("total")
+    )
+    growth = (
+        totals.withColumn("next", F.lead("total").over(by_age))
+        .where("next is not null")
+        .groupBy("age")
+        .agg(F.coalesce(F.try_divide(F.sum("next").cast("double"), F.sum("total")), F.lit(1.0)).alias("growth"))
+        .select("age", F.product("growth").over(Window.orderBy(F.desc("age"))).alias("still_to_come"))
+    )
+    latest = totals.where(F.col("age") == F.lit(closed) - F.col("N_Jahr")).join(growth, "age", "left")
+    expected = F.col("total") * F.coalesce("still_to_come", F.lit(1.0))
+    return latest.select("N_Jahr", F.col("total").alias("reported"), expected.alias("expected")).withColumn(
+        "completeness", F.try_divide(F.col("reported").cast("double"), "expected")
+    )

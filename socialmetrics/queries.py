@@ -253,6 +253,11 @@ def dossier_support_spells(spark: SparkSession, folder: str) -> DataFrame:
     return dossiers.dossier_support_spells(open_tables(spark, folder).case_records)
 
 
+def support_duration_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of support spells that outlast each number of years."""
+    return dossiers.support_duration_survival(open_tables(spark, folder).case_records)
+
+
 def dossier_moves(spark: SparkSession, folder: str) -> DataFrame:
     """Dossiers moving between municipalities from one year to the next."""
     return dossiers.dossier_moves(open_tables(spark, folder).case_records)
@@ -333,6 +338,11 @@ def annual_extract_cutoff(case_records: DataFrame, days: int = 75) -> tuple[dt.d
     return cutoff, latest
 
 
+def late_correction_nowcast(spark: SparkSession, folder: str) -> DataFrame:
+    """Case records that each year will reach once late corrections are in."""
+    return timeline.late_correction_nowcast(open_tables(spark, folder).case_records)
+
+
 def indicator_revisions(
     spark: SparkSession,
     folder: str,
@@ -367,6 +377,14 @@ def build_benchmark_tables(spark: SparkSession, folder: str, out_dir: str | None
     return jobs.build_benchmark_tables(t.case_records, t.population, t.labels, out)
 
 
+def publish_benchmark_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the three indicator tables for publication, with the figures of
+    very small groups withheld; return their long rows."""
+    t = open_tables(spark, folder)
+    out = out_dir or new_work_dir(spark, "publishable-tables")
+    return jobs.publish_benchmark_tables(t.case_records, t.population, t.labels, out)
+
+
 def upsert_indicator_tables(
     spark: SparkSession,
     folder: str,
@@ -430,6 +448,12 @@ def serve_view_requests(spark: SparkSession, folder: str) -> DataFrame:
     return requests.serve_view_requests(t.view_requests, published_tables(spark, folder))
 
 
+def repair_view_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved requests with misspelt names and menu labels repaired."""
+    t = open_tables(spark, folder)
+    return requests.repair_view_requests(t.view_requests, domains.municipality_domain(t.case_records, t.labels))
+
+
 def view_request_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Saved requests naming unknown datasets, years, names or indicators."""
     t = open_tables(spark, folder)

@@ -91,3 +91,26 @@ def test_copies_of_records(spark, records):
     assert len(found) == 11 and found["repeated_row"] == 3 and found["null_expense"] == 3 and found["null_months"] == 1
     assert found["unknown_municipality"] == 3 and found["nonpositive_expense"] == 1 and found["null_dossier"] == 2
     assert report.where("check = 'repeated_row'").first().share == pytest.approx(3 / 11)
+
+
+def test_survival_of_support_spells(spark):
+    # made-up files: 1 ends after two years, 2 after one, 3 still runs, 4 began before the data, 5 moves
+    years = {1: (2019, 2020), 2: (2019,), 3: (2021, 2022), 4: (2018, 2019)}
+    found = [(y, 1, dossier, 12, 100, 0, 0, 0, 0) for dossier, ys in years.items() for y in ys]
+    found += [(2020, 1, 5, 12, 100, 0, 0, 0, 0), (2021, 2, 5, 12, None, 0, 0, 0, 0), (2022, 2, 2, 12, 0, 0, 0, 0, 0)]
+    survival = dossiers.support_duration_survival(fixture.facts(spark, found + found[:3]))
+    table = {(row.municipality_nr, row.years): (row.at_risk, row.ended, row.survival) for row in survival.collect()}
+    assert table == {
+        (1, 1): (4, 2, 0.5), (1, 2): (1, 1, 0.0), (2, 1): (1, 1, 0.0), (None, 1): (4, 1, 0.75), (None, 2): (2, 2, 0.0),
+    }
+    assert dossiers.support_duration_survival(fixture.facts(spark, [])).count() == 0
+
+
+def test_expected_records_after_late_corrections(spark):
+    made_up = [(2018, day(2019, 3, 31), 4), (2018, day(2019, 4, 1), 4), (2018, day(2020, 5, 1), 2), (2019, day(2020, 1, 1), 3),
+               (2019, day(2021, 3, 1), 3), (2020, day(2021, 1, 1), 5), (2020, day(2021, 4, 1), 9), (None, day(2021, 1, 1), 1)]
+    records = spark.createDataFrame([(year, at) for year, at, n in made_up for _ in range(n)], "N_Jahr int, exported_at timestamp")
+    found = rows(timeline.late_correction_nowcast(records), "N_Jahr", "reported", "expected", "completeness")
+    # by the first cutoff after a year's end 4 and 3 rows, by the second 8 and 6, by the third 10 of 8
+    assert found == [(2018, 10, 10.0, 1.0), (2019, 6, 7.5, 0.8), (2020, 5, 12.5, 0.4)]
+    assert timeline.late_correction_nowcast(records.limit(0)).count() == 0
