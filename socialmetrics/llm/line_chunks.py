@@ -1,10 +1,9 @@
 """Remove passages of several lines that occur in more than one place.
 
-The hashes of neighbouring lines decide where a text is cut into chunks, so the
-same passage is cut alike wherever it stands. A passage may begin or end inside a
-chunk; several cuts with different seeds therefore cover the same text. Chunks
-whose hash occurs again are compared byte by byte, and all but the first
-occurrence go.
+Every pair of neighbouring lines has a hash. A passage that occurs again repeats
+all of its pairs, wherever it begins or ends and whatever stands around it; the
+repeated pairs together cover it from its first line to its last. Pairs whose hash
+occurs again are compared byte by byte, and all but the first occurrence go.
 """
 
 from __future__ import annotations
@@ -19,36 +18,26 @@ from pyspark.sql import functions as F
 from socialmetrics.llm.shared import add_columns
 from socialmetrics.session import checkpointed
 
-#: Cuts of each text with different boundaries.
-CUTS = 4
-#: One in so many pairs of neighbouring lines is a boundary.
-SPACING = 2
 
-
-def chunks(text: str | None, cuts: int = CUTS) -> list[tuple[int, int, bytes]]:
-    """First line, line after the last, and 128-bit hash of each chunk of two or
-    more lines. Blank lines are passed over: they neither make nor end a chunk."""
+def line_pairs(text: str | None) -> list[tuple[int, int, bytes]]:
+    """First line, line after the last, and 128-bit hash of each pair of
+    neighbouring lines. Blank lines are passed over: they neither make nor end a
+    pair."""
     lines = [(n, line) for n, line in enumerate((text or "").split("\n")) if line.strip()]
     hashes = [xxhash.xxh3_128_digest(line.encode("utf-8", "replace")) for _, line in lines]
-    found = set()
-    for seed in range(cuts):
-        start = 0
-        for k in range(1, len(lines) + 1):
-            last = k == len(lines)
-            if last or (k >= 2 and xxhash.xxh3_64_intdigest(hashes[k - 2] + hashes[k - 1], seed) % SPACING == 0):
-                if k - start >= 2:
-                    found.add((lines[start][0], lines[k - 1][0] + 1, xxhash.xxh3_128_digest(b"".join(hashes[start:k]))))
-                start = k
-    return sorted(found)
-
-
-def chunk_text(text: str, start: int, end: int) -> str:
-    """The lines of a chunk, without blank ones."""
+    return [
+        (lines[k][0], lines[k + 1][0] + 1, xxhash.xxh3_128_digest(hashes[k] + hashes[k + 1]))
+        for k in range(len(lines) - 1)
+    ]
+
+
+def pair_text(text: str, start: int, end: int) -> str:
+    """The lines of a pair, without blank ones."""
     return "\n".join(line for line in text.split("\n")[start:end] if line.strip())
 
 
 def _spans_by_document(spans: DataFrame) -> DataFrame:
-    """At most a few spans per line of a document, so a group is no larger than it."""
+    """At most one span per line of a document, so a group is no larger than it."""
     return spans.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "end", "hash")).alias("spans"))
 
 
@@ -58,23 +47,26 @@ def _with_spans(docs: DataFrame, spans: DataFrame, how: str) -> DataFrame:
     return docs.join(spans, same, how).drop("span_doc", "span_text")
 
 
-def repeated_spans(docs: DataFrame, cuts: int = CUTS) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``start``, ``end`` and ``hash`` of every chunk that
-    occurs earlier too: in a document with a smaller id, or further up.
-    ``docs`` has ``doc_id``, ``text`` and ``text_hash``."""
+def repeated_spans(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``start``, ``end`` and ``hash`` of every pair of
+    lines that occurs earlier too: in a document with a smaller id, or further up
+    without sharing a line. ``docs`` has ``doc_id``, ``text`` and ``text_hash``."""
 
     def make():
         def cut(texts):
-            return ([[{"start": a, "end": b, "hash": h} for a, b, h in chunks(text, cuts)] for text in texts],)
+            return ([[{"start": a, "end": b, "hash": h} for a, b, h in line_pairs(text)] for text in texts],)
 
         return cut
 
-    found = add_columns(docs, make, "chunks array<struct<start: int, end: int, hash: binary>>", ["text"])
-    found = found.select("doc_id", "text_hash", F.explode("chunks").alias("c")).select("doc_id", "text_hash", "c.*")
+    found = add_columns(docs, make, "pairs array<struct<start: int, end: int, hash: binary>>", ["text"])
+    found = found.select("doc_id", "text_hash", F.explode("pairs").alias("p")).select("doc_id", "text_hash", "p.*")
     found = checkpointed(found.distinct())
-    place = F.struct("doc_id", "text_hash", "start")
+    place = F.struct("doc_id", "text_hash", "start", "end")
     first = found.groupBy("hash").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1").drop("n")
-    again = checkpointed(found.join(first, "hash").withColumn("is_first", place.eqNullSafe(F.col("first"))).drop("first"))
+    # of three equal lines, the second pair shares a line with the first one
+    same_text = F.struct("doc_id", "text_hash").eqNullSafe(F.struct("first.doc_id", "first.text_hash"))
+    is_first = same_text & (F.col("start") < F.col("first.end"))
+    again = checkpointed(found.join(first, "hash").withColumn("is_first", is_first).drop("first"))
 
     # bytes are compared by the smallest and largest text of each hash, which
     # combines copies before the shuffle
@@ -82,22 +74,23 @@ def repeated_spans(docs: DataFrame, cuts: int = CUTS) -> DataFrame:
         for batch in batches:
             texts = {}
             for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
-                texts |= {(one["hash"], chunk_text(text, one["start"], one["end"])): None for one in spans}
+                texts |= {(one["hash"], pair_text(text, one["start"], one["end"])): None for one in spans}
             columns = [pa.array([one[0] for one in texts], pa.binary()), pa.array([one[1] for one in texts], pa.string())]
-            yield pa.RecordBatch.from_arrays(columns, names=["hash", "chunk"])
+            yield pa.RecordBatch.from_arrays(columns, names=["hash", "pair"])
 
-    texts = _with_spans(docs, again, "inner").select("text", "spans").mapInArrow(read, "hash binary, chunk string")
-    differing = texts.groupBy("hash").agg(F.min("chunk").alias("a"), F.max("chunk").alias("b")).where("a <> b")
+    texts = _with_spans(docs, again, "inner").select("text", "spans").mapInArrow(read, "hash binary, pair string")
+    differing = texts.groupBy("hash").agg(F.min("pair").alias("a"), F.max("pair").alias("b")).where("a <> b")
     return again.where("not is_first").drop("is_first").join(differing.select("hash"), "hash", "left_anti")
 
 
-def without_repeated_chunks(docs: DataFrame, cuts: int = CUTS) -> DataFrame:
-    """``doc_id``, ``text`` without the repeated chunks, ``n_lines`` before and
+def without_repeated_chunks(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` without the repeated passages, ``n_lines`` before and
     ``removed``, the numbers of the lines that went.
 
-    Of each passage the occurrence in the document with the smallest id stays.
+    A passage has two or more lines. Its occurrence in the document with the
+    smallest id stays, but for lines that belong to another passage seen earlier.
     Equal rows are one document and get the same result. A NULL text stays NULL; a
-    text of one line has no chunk and stays. Should two different passages have
+    text of one line has no pair and stays. Should two different pairs have
     the same hash, both stay. An empty table gives an empty result.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
@@ -116,6 +109,6 @@ def without_repeated_chunks(docs: DataFrame, cuts: int = CUTS) -> DataFrame:
 
         return clean
 
-    marked = _with_spans(docs, repeated_spans(docs, cuts), "left").select("doc_id", "text", "spans")
+    marked = _with_spans(docs, repeated_spans(docs), "left").select("doc_id", "text", "spans")
     cleaned = add_columns(marked, make, "clean string, n_lines bigint, removed array<int>", ["text", "spans"])
     return cleaned.select("doc_id", F.col("clean").alias("text"), "n_lines", "removed")
