@@ -2,14 +2,15 @@
 
 The two halves of a vector have codebooks of their own, and a pair of centroids is
 a cell of their product grid. Every vector is stored in its nearest cell and, as a
-query, visits cells in the order of the sum of both distances, until the share of
-near neighbours reached in a sample meets the target recall. Only there, exact
-cosines are computed.
+query, visits cells in the order of the sum of both distances. The number of visits
+is fitted on some queries whose near neighbours are looked up among all vectors, so
+that the target recall is met. Only in visited cells, exact cosines are computed.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,12 @@ from socialmetrics.session import checkpointed
 
 #: Centroids per half; the grid has their square as cells.
 CENTROIDS = 24
-#: Vectors that the codebooks and the number of visits are fitted on, at most.
+#: Vectors that the codebooks are fitted on, at most.
 SAMPLE = 10_000
+#: Further vectors whose near neighbours are looked up among all, at most.
+QUERIES = 1000
+#: With fewer queries that have neighbours, made ones at the least cosine count too.
+ENOUGH = 50
 RECALL = 0.99
 #: Vectors on either side of one comparison; larger cells are compared in blocks.
 BLOCK = 2048
@@ -68,29 +73,87 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 class MultiIndex:
     """Codebooks of both halves, and the number of cells a query visits."""
 
-    def __init__(self, sample: np.ndarray, labels: np.ndarray, least: float, centroids: int, recall: float):
+    def __init__(self, sample: np.ndarray, centroids: int):
         self.half = sample.shape[1] // 2
         self.books = [codebook(sample[:, : self.half], centroids), codebook(sample[:, self.half :], centroids)]
-        self.visits = 1
-        self.visits = self._visits_for(sample, labels, least, recall)
+        self.every = len(self.books[0]) * len(self.books[1])
+        self.visits = self.every
 
     def cells(self, vectors: np.ndarray, visits: int | None = None) -> list[list[int]]:
         left = _distances(vectors[:, : self.half], self.books[0])
         right = _distances(vectors[:, self.half :], self.books[1])
         return [nearest_cells(a, b, visits or self.visits) for a, b in zip(left, right)]
 
-    def _visits_for(self, sample: np.ndarray, labels: np.ndarray, least: float, recall: float) -> int:
-        """How many visits reach ``recall`` of the near neighbours in the sample."""
-        every = len(self.books[0]) * len(self.books[1])
-        queries = np.arange(min(len(sample), 1000))
-        own = np.array([cells[0] for cells in self.cells(sample, 1)])
-        ranks = []
-        for query, order in zip(queries, self.cells(sample[queries], every)):
-            near = np.flatnonzero((sample @ sample[query] >= least) & (labels == labels[query]))
-            place = np.empty(every, np.int64)
-            place[order] = np.arange(every)
-            ranks += place[own[near[near != query]]].tolist()
-        return int(np.quantile(ranks, recall, method="higher")) + 1 if ranks else min(4, every)
+    def places(self, queries: np.ndarray) -> np.ndarray:
+        """Per query, the place of each cell in the order of its visits."""
+        places = np.empty((len(queries), self.every), np.int32)
+        for place, order in zip(places, self.cells(queries, self.every)):
+            place[order] = np.arange(self.every)
+        return places
+
+
+def visits_for(counts: np.ndarray, recall: float) -> int:
+    """How many visits reach ``recall``, from each query's number of neighbours by
+    place. Queries with neighbours weigh alike, however many they have."""
+    counts = counts[counts.sum(axis=1) > 0]
+    if not len(counts):
+        return 1
+    reached = (counts / counts.sum(axis=1, keepdims=True)).mean(axis=0).cumsum()
+    return min(int(np.searchsorted(reached, recall - 1e-9)) + 1, counts.shape[1])
+
+
+def made_neighbours(queries: np.ndarray, places: np.ndarray, index: MultiIndex, least: float) -> np.ndarray:
+    """Neighbours by place as in ``visits_for``, for random vectors whose cosine with
+    the query is just ``least``: the farthest that must be found."""
+    rng, counts = np.random.default_rng(11), np.zeros(places.shape)
+    for _ in range(10):
+        aside = rng.normal(size=queries.shape)
+        aside -= (aside * queries).sum(axis=1, keepdims=True) * queries
+        size = np.sqrt((aside**2).sum(axis=1, keepdims=True))
+        made = least * queries + np.sqrt(max(0.0, 1 - least**2)) * aside / np.maximum(size, 1e-12)
+        own = [cells[0] for cells in index.cells(made, 1)]
+        rows = np.arange(len(queries))
+        counts[rows, places[rows, own]] += 1
+    return counts
+
+
+def fitted_visits(searched: DataFrame, index: MultiIndex, asked: pa.Table, least: float, recall: float) -> int:
+    """The visits that ``recall`` takes, by the near neighbours of the vectors in
+    ``asked`` among all that are ``searched``, found in one pass."""
+    queries = unit(np.array(asked["embedding"].to_pylist(), np.float64))
+    places = index.places(queries)
+    shared = searched.sparkSession.sparkContext.broadcast(
+        (index, queries, places, asked["node"].to_numpy(), asked["label"].to_numpy())
+    )
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, queries, places, nodes, labels = shared.value
+        counts = np.zeros(places.shape, np.int64)
+        for batch in batches:
+            for at in range(0, batch.num_rows, BLOCK):
+                part = batch.slice(at, BLOCK)
+                values = part.column("embedding").flatten().to_numpy(zero_copy_only=False)
+                vectors = unit(values.reshape(part.num_rows, -1))
+                near = vectors @ queries.T >= least
+                near &= part.column("label").to_numpy()[:, None] == labels
+                near &= part.column("node").to_numpy()[:, None] != nodes
+                hit = np.flatnonzero(near.any(axis=1))
+                if len(hit):
+                    own = np.array([cells[0] for cells in index.cells(vectors[hit], 1)])
+                    row, query = np.nonzero(near[hit])
+                    np.add.at(counts, (query, places[query, own[row]]), 1)
+        query, place = np.nonzero(counts)
+        columns = [pa.array(query, pa.int32()), pa.array(place, pa.int32()), pa.array(counts[query, place])]
+        yield pa.RecordBatch.from_arrays(columns, names=["query", "place", "n"])
+
+    rows = searched.select("node", "embedding", F.hash("label").alias("label"))
+    found = rows.mapInArrow(look, "query int, place int, n bigint").groupBy("query", "place").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(places.shape)
+    counts[found["query"].to_numpy(), found["place"].to_numpy()] = found["n"].to_numpy()
+    visits = visits_for(counts, recall)
+    if np.count_nonzero(counts.sum(axis=1)) < ENOUGH:
+        visits = max(visits, visits_for(made_neighbours(queries, places, index, least), recall))
+    return visits
 
 
 def _compare(least: float):
@@ -146,8 +209,11 @@ def near_duplicate_vectors(
     if length is None:
         return rows.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     searched = distinct.where(F.size("embedding") == length.n)
-    sample = searched.orderBy(F.xxhash64("embedding", "label")).limit(SAMPLE).select("embedding", F.hash("label").alias("label")).toArrow()
-    index = MultiIndex(unit(np.array(sample["embedding"].to_pylist())), sample["label"].to_numpy(), least, centroids, recall)
+    sample = searched.orderBy(F.xxhash64("embedding", "label")).limit(SAMPLE + QUERIES).select("node", "embedding", F.hash("label").alias("label")).toArrow()
+    index = MultiIndex(unit(np.array(sample["embedding"].slice(0, SAMPLE).to_pylist())), centroids)
+    # vectors that the codebooks are fitted on lie closer to the centroids than others
+    asked = sample.slice(max(0, sample.num_rows - QUERIES))
+    index.visits = fitted_visits(searched, index, asked, least, recall)
     shared = embeddings.sparkSession.sparkContext.broadcast(index)
 
     def make():

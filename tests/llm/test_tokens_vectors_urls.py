@@ -60,6 +60,23 @@ def test_vector_links_equal_brute_force(spark):
     assert vector_dedup.near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_links_are_found_when_the_sample_holds_none(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "SAMPLE", 40)
+    rng = np.random.default_rng(3)
+    first = vector_dedup.unit(rng.normal(size=(1500, 16)))
+    second = vector_dedup.unit(first + 0.36 * vector_dedup.unit(rng.normal(size=first.shape)))
+    vectors = np.concatenate([first, second])
+    table = spark.createDataFrame([(n, one.tolist(), 1) for n, one in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    links = sum(row.n_links for row in vector_dedup.near_duplicate_vectors(table, centroids=8).collect())
+    assert links >= 0.97 * ((vectors @ vectors.T >= 0.93).sum() - len(vectors))
+
+
+def test_large_groups_do_not_set_the_visits_alone():
+    counts = np.zeros((100, 50))
+    counts[:, 0], counts[7, 40] = 1, 10_000
+    assert vector_dedup.visits_for(counts, 0.99) == 1
+
+
 def test_urls_are_checked_against_the_lists_of_their_time(spark):
     # made-up hosts and dates
     changes = [("ads", "Bad.example", "2024-01-01", True), ("ads", "bad.example", "2024-03-01", False), ("ads", "bad.example", "2024-06-01", True),
