@@ -1,12 +1,15 @@
 """Check captured pages against URL lists as they stood at fetch time.
 
-List changes are turned into intervals in which an entry is valid. Hosts are
-matched with entries first, once per host however many captures it has; each
-capture then keeps the entries whose interval covers its fetch time.
+List changes are turned into intervals in which an entry is valid. Each URL names
+the entries that could cover it: its host and those above, each with every leading
+part of its path. They are looked up by host and path, so the work for a capture
+depends on its URL and not on how many entries its host has.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,6 +52,11 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     )
 
 
+def _joined_parts(parts: Column, mark: str, part: Callable[[Column, Column], Column]) -> Column:
+    """``part(parts, k)`` for each k from 1 to the number of parts, joined by ``mark``."""
+    return F.transform(F.sequence(F.lit(1), F.size(parts)), lambda k: F.array_join(part(parts, k), mark))
+
+
 def check_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     """``captures`` with ``lists``, the sorted names of the lists with an entry for
     the URL that was valid at ``fetched_at``, and ``blocked`` (any such list).
@@ -59,25 +67,17 @@ def check_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     on no list. Repeated captures stay; columns named ``lists`` or ``blocked`` are
     replaced.
     """
-    rows = captures.select(F.struct("*").alias("capture"), host_of("url").alias("host"))
-    labels = F.split("host", r"\.")
-    above = F.transform(
-        F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), ".")
-    )
-    hosts = rows.select("host").where("host <> ''").distinct().select("host", F.explode(above).alias("listed_host"))
-    entries = validity_intervals(changes).withColumnRenamed("host", "listed_host")
-    by_host = (
-        hosts.join(entries, "listed_host")
-        .groupBy("host")
-        .agg(F.collect_list(F.struct("list", "path", "valid_from", "valid_until")).alias("entries"))
-    )
-    fetched, path = F.col("capture.fetched_at"), F.rtrim(path_of("capture.url"), F.lit("/"))
-
-    def holds(entry: Column) -> Column:
-        in_time = (entry.valid_from <= fetched) & (entry.valid_until.isNull() | (fetched < entry.valid_until))
-        return in_time & F.startswith(F.concat(path, F.lit("/")), F.concat(entry.path, F.lit("/")))
-
-    matching = F.transform(F.filter("entries", lambda entry: F.coalesce(holds(entry), F.lit(False))), lambda entry: entry.list)
-    lists = F.coalesce(F.array_sort(F.array_distinct(matching)), F.array().cast("array<string>"))
+    rows = captures.select(F.struct("*").alias("capture"), F.col("url").alias("of_url"), F.col("fetched_at").alias("of_time"))
+    visits = rows.select("of_url", "of_time").where("of_url is not null and of_time is not null").distinct()
+    host = host_of("of_url")
+    above = _joined_parts(F.split(host, r"\."), ".", lambda parts, k: F.slice(parts, k, F.size(parts)))
+    leading = _joined_parts(F.split(F.rtrim(path_of("of_url"), F.lit("/")), "/"), "/", lambda parts, k: F.slice(parts, F.lit(1), k))
+    keys = visits.where(host != "").select("*", F.explode(above).alias("host"), leading.alias("paths"))
+    keys = keys.select("of_url", "of_time", "host", F.explode("paths").alias("path"))
+    in_time = (F.col("valid_from") <= F.col("of_time")) & (F.col("valid_until").isNull() | (F.col("of_time") < F.col("valid_until")))
+    matching = keys.join(validity_intervals(changes), ["host", "path"]).where(in_time)
+    listed = matching.groupBy("of_url", "of_time").agg(F.array_sort(F.collect_set("list")).alias("found"))
+    lists = F.coalesce("found", F.array().cast("array<string>"))
     kept = [F.col("capture")[name].alias(name) for name in captures.columns if name not in ("lists", "blocked")]
-    return rows.join(by_host, "host", "left").select(*kept, lists.alias("lists")).withColumn("blocked", F.size("lists") > 0)
+    checked = rows.join(listed, ["of_url", "of_time"], "left").select(*kept, lists.alias("lists"))
+    return checked.withColumn("blocked", F.size("lists") > 0)

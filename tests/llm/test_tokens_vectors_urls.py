@@ -89,3 +89,16 @@ def test_urls_are_checked_against_the_lists_of_their_time(spark):
     found = {row.id: row.lists for row in url_lists.check_captures(pages, listed).collect()}
     assert found == {1: ["ads"], 2: [], 3: ["ads"], 4: [], 5: ["spam"], 6: [], 7: [], 8: [], 9: []}
     assert url_lists.check_captures(pages, listed.limit(0)).where("blocked").count() == 0
+
+
+def test_captures_meet_only_the_entries_of_their_own_paths(spark):
+    # made-up: one host with 20,000 listed paths, and a page under each
+    changes = spark.range(20_000).selectExpr(
+        "'spam' list", "concat('shop.example/a/', id) entry", "timestamp'2024-01-01' changed_at", "true listed"
+    )
+    pages = spark.range(20_000).selectExpr("concat('http://www.shop.example/a/', id, '/x') url", "timestamp'2024-02-01' fetched_at")
+    checked = url_lists.check_captures(pages, changes)
+    assert checked.where("blocked").count() == 20_000
+    plan = checked._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join Inner" in line]
+    assert joins and all("host" in line and "path" in line for line in joins)
