@@ -27,25 +27,28 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def add_columns(
-    df: DataFrame, make: Callable[[], Callable[..., tuple[list, ...]]], added: str, reads: list[str]
+    df: DataFrame, make: Callable[[], Callable[..., tuple[list, ...]]], added: str, reads: list[str], drops: tuple[str, ...] = ()
 ) -> DataFrame:
     """``df`` with columns that Python computes batch by batch.
 
     ``make`` runs once per task and returns a function that takes the values of
     the columns ``reads`` as lists (NULL as None) and returns one list for each
-    column of the schema ``added``. Other columns pass through as they are.
+    column of the schema ``added``. Other columns pass through as they are,
+    but for those in ``drops``.
     """
     new = StructType.fromDDL(added)
     types = to_arrow_schema(new)
+    kept = [field for field in df.schema.fields if field.name not in drops]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
         for batch in batches:
             columns = compute(*[batch.column(name).to_pylist() for name in reads])
             arrays = [pa.array(values, field.type) for values, field in zip(columns, types, strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *arrays], names=[*batch.schema.names, *types.names])
+            rest = batch.select([name for name in batch.schema.names if name not in drops])
+            yield pa.RecordBatch.from_arrays([*rest.columns, *arrays], names=[*rest.schema.names, *types.names])
 
-    return df.mapInArrow(run, StructType([*df.schema.fields, *new.fields]))
+    return df.mapInArrow(run, StructType([*kept, *new.fields]))
 
 
 def words(text: str | None) -> list[bytes]:

@@ -9,8 +9,9 @@ the count. States and transitions are compiled when a text first needs them.
 
 White space returns the transducer to its start state from any state. The state
 map of a piece between blanks is therefore a number: what it emits. Maps compose
-by addition, and a prefix scan over the pieces gives the count at each of them,
-in whatever chunks a text is read.
+by addition. Long texts are therefore read in chunks that end in a blank, and the
+counts of the chunks are added up. Within a run without blanks, a state follows
+from the last letters and states, as far back as the longest token reaches.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
-from itertools import accumulate
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,11 @@ from socialmetrics.llm.shared import add_columns
 
 #: Compiled pieces and transitions that a task keeps before it starts anew.
 COMPILED = 500_000
+#: Letters of the longest pieces and prefixes that are kept.
+KEPT = 100
+#: Letters of a text that are split into pieces at a time, up to the next blank.
+CHUNK = 1 << 20
+BLANK = re.compile(r"[ \n]")
 #: Words of a piece, for the letters that the transducer reads itself. Pieces
 #: with others, whose classes depend on the Unicode version, go to the library.
 WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w]|_)+")
@@ -43,6 +49,15 @@ def pieces(text: str) -> list[str]:
     return STOP.sub(r" \g<0>", lowered).replace("\n", " ").split(" ")
 
 
+def text_chunks(text: str, size: int = CHUNK) -> Iterator[str]:
+    """The text in chunks that end after a blank; their tokens are those of the text."""
+    start = 0
+    while len(text) - start > size and (blank := BLANK.search(text, start + size)):
+        yield text[start : blank.end()]
+        start = blank.end()
+    yield text[start:]
+
+
 def byte_letters() -> list[str]:
     """The letter that stands for each byte in the vocabulary: printable bytes
     stand for themselves, the others for the letters from U+0100 on."""
@@ -80,6 +95,7 @@ class PieceCounter(dict):
             known = self.lengths.setdefault(plain[-3:] + ended, [])
             if len(plain) not in known:
                 known.append(len(plain))
+        self.longest = max(map(len, self.made), default=1)
 
     def __missing__(self, piece: str) -> int:
         if len(self) >= COMPILED:
@@ -91,32 +107,42 @@ class PieceCounter(dict):
             count = sum(map(self.word_count, words))
         else:
             count = len(self.library.encode(piece, add_special_tokens=False).ids)
-        self[piece] = count
+        if len(piece) <= KEPT:
+            self[piece] = count
         return count
 
+    def text_count(self, text: str | None) -> int:
+        """Tokens of a text; NULL has none."""
+        return sum(sum(map(self.__getitem__, pieces(chunk))) for chunk in text_chunks(text)) if text else 0
+
     def word_count(self, word: str) -> int:
         """Run the transducer over a word and add up what it emits."""
         if len(self.arcs) >= COMPILED:
             self.arcs.clear()
-            self.follows.clear()
         letters = word.encode("utf-8").decode("latin-1").translate(self.letters)
-        # per prefix: its last token, and the tokens it has
-        path = [("", 0)]
+        # per prefix: its last token, and the tokens it has; those of the first
+        # ``gone`` prefixes are too far back for any token
+        path, gone = [("", 0)], 0
         for at in range(1, len(letters)):
-            prefix = letters[:at]
-            state = self.arcs.get(prefix)
+            state = self.arcs.get(letters[:at]) if at <= KEPT else None
             if state is None:
-                state = self.arcs[prefix] = self.next_state(prefix, path, "")
+                if len(path) > 2 * self.longest + KEPT:
+                    gone += len(path) - self.longest
+                    del path[: -self.longest]
+                state = self.next_state(letters[gone:at], path, "")
+                if at <= KEPT:
+                    self.arcs[letters[:at]] = state
             path.append(state)
-        return self.next_state(letters, path, self.end)[1]
+        return self.next_state(letters[gone:], path, self.end)[1]
 
     def next_state(self, prefix: str, path: list[tuple[str, int]], end: str) -> tuple[str, int]:
         """The last token of a prefix: of the tokens it ends in, the one that
-        merging leaves beside the last token of what comes before."""
+        merging leaves beside the last token of what comes before. ``path`` has the
+        state before each letter of ``prefix``, which may lack its first letters."""
         for length in (*self.lengths.get(prefix[-3:] + end, ()), *self.lengths.get(prefix[-2:] + end, ())):
             start = len(prefix) - length
             if start >= 0 and (token := prefix[start:] + end) in self.made:
-                if start == 0 or self.can_follow(path[start][0], token):
+                if not path[start][0] or self.can_follow(path[start][0], token):
                     return token, path[start][1] + 1
         return prefix[-1] + end, path[-1][1] + 1
 
@@ -144,6 +170,8 @@ class PieceCounter(dict):
             else:
                 limit, right = b[0] + 1, b[1]
         if before is None:
+            if len(self.follows) >= COMPILED:
+                self.follows.clear()
             self.follows[key] = valid
         return valid
 
@@ -158,9 +186,14 @@ def piece_counter(path: str) -> PieceCounter:
     return _counters[path]
 
 
-def token_offsets(text: str, counter: PieceCounter) -> list[int]:
-    """The number of tokens up to the end of each piece of a text."""
-    return list(accumulate(map(counter.__getitem__, pieces(text))))
+def with_token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``docs`` with ``n_tokens`` in place of ``text``, counted as in ``count_tokens``."""
+
+    def make():
+        count = piece_counter(tokenizer_path).text_count
+        return lambda texts: (list(map(count, texts)),)
+
+    return add_columns(docs, make, "n_tokens bigint", ["text"], drops=("text",))
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048) -> DataFrame:
@@ -172,12 +205,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048) -> Dat
     0 tokens. Repeated rows give repeated rows; columns besides ``doc_id`` and
     ``text`` are ignored.
     """
-
-    def make():
-        count = piece_counter(tokenizer_path).__getitem__
-        return lambda texts: ([sum(map(count, pieces(text))) if text else 0 for text in texts],)
-
     texts = docs.select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"))
-    return add_columns(texts, make, "n_tokens bigint", ["text"]).select(
+    return with_token_counts(texts, tokenizer_path).select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")
     )

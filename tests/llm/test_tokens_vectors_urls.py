@@ -43,6 +43,19 @@ def test_counts_and_files_equal_the_library(spark, docs, path):
         start += len(written)
 
 
+def test_long_runs_and_texts_are_counted_in_bounded_parts(path):
+    library, counter = Tokenizer.from_file(path), token_counts.PieceCounter(path)
+    letters = np.random.default_rng(1)
+    for alphabet in ("acgt", "etaoinshr"):  # made-up runs without blanks
+        run = "".join(letters.choice(list(alphabet), 20_000))
+        assert counter.text_count(run) == len(library.encode(run, add_special_tokens=False).ids)
+    assert max(map(len, [*counter, *counter.arcs])) <= token_counts.KEPT
+    text = " ".join(one for one in TEXTS if one)
+    parts = list(token_counts.text_chunks(text, 10))
+    assert len(parts) > 20 and "".join(parts) == text
+    assert sum(map(counter.text_count, parts)) == len(library.encode(text, add_special_tokens=False).ids)
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(12, 8))
