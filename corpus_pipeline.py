@@ -35,7 +35,8 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The weighted mixture of sources, each document once at most."""
     columns = docs.columns
     target = replace(queries.MIXTURE, max_epochs=1)
-    return mixing.mixed(docs.withColumn("domain", queries.source_domain()), target).select(columns)
+    docs = docs.withColumn("domain", queries.source_domain())
+    return mixing.mixed(docs, target, queries.tokenizer_path()).select(columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from socialmetrics.llm.token_counts import with_token_counts
 from socialmetrics.session import checkpointed
 
 #: Most sources (leaves of the tree) of a mixture; their totals go to the driver.
@@ -79,7 +80,7 @@ def budgets(tokens: dict[tuple, int], mixture: Mixture) -> dict[tuple, float]:
 
 
 def word_count(text: str = "text") -> Column:
-    """Words between white space, a cheap measure of tokens; NULL has none."""
+    """Words between white space, a measure of tokens where no tokenizer is given; NULL has none."""
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("bigint")
 
 
@@ -136,32 +137,33 @@ def _copies(seed: int) -> Column:
     return F.col("full") + F.coalesce(partly, F.lit(False)).cast("int")
 
 
-def mixture_plan(docs: DataFrame, mixture: Mixture, n_tokens: Column | None = None) -> DataFrame:
+def mixture_plan(docs: DataFrame, mixture: Mixture, tokenizer_path: str | None = None) -> DataFrame:
     """One row per selected document: ``doc_id``, the levels, ``n_tokens`` and
     ``copies``, the number of epochs it is used in.
 
-    ``n_tokens`` measures a text; without it, words are counted. A source's
+    Tokens are those of the tokenizer file; without one, words are counted. A source's
     selection passes its budget by less than one document. Rows with equal id and
     text share their place in the order and are taken together. A NULL level is a
     branch of its own, named by None in a path; texts without tokens are taken
     with the documents around them. An empty table gives an empty result.
     """
-    measured = _measured(docs, mixture, n_tokens)
+    measured = _measured(docs, mixture, tokenizer_path)
     chosen = _with_plan(measured, _leaf_plan(measured, mixture), list(mixture.levels))
     chosen = chosen.withColumn("copies", _copies(mixture.seed)).where("copies > 0")
     return chosen.select("doc_id", *mixture.levels, "n_tokens", "copies")
 
 
-def _measured(docs: DataFrame, mixture: Mixture, n_tokens: Column | None) -> DataFrame:
-    measure = word_count() if n_tokens is None else n_tokens
-    return checkpointed(
-        docs.select("doc_id", *mixture.levels, F.xxhash64("text").alias("text_hash"), measure.alias("n_tokens"))
-    )
+def _measured(docs: DataFrame, mixture: Mixture, tokenizer_path: str | None) -> DataFrame:
+    """The documents' places in the tree and their tokens, counted once."""
+    texts = docs.select("doc_id", *mixture.levels, F.xxhash64("text").alias("text_hash"), "text")
+    if tokenizer_path is None:
+        return checkpointed(texts.withColumn("n_tokens", word_count()).drop("text"))
+    return checkpointed(with_token_counts(texts, tokenizer_path))
 
 
-def mixed(docs: DataFrame, mixture: Mixture, n_tokens: Column | None = None) -> DataFrame:
+def mixed(docs: DataFrame, mixture: Mixture, tokenizer_path: str | None = None) -> DataFrame:
     """The rows of ``docs`` that ``mixture_plan`` selects, once per epoch."""
-    plan = _leaf_plan(_measured(docs, mixture, n_tokens), mixture)
+    plan = _leaf_plan(_measured(docs, mixture, tokenizer_path), mixture)
     levels = list(mixture.levels)
     rows = docs.select(F.struct("*").alias("doc"), "doc_id", F.xxhash64("text").alias("text_hash"), *levels)
     chosen = _with_plan(rows, plan, levels).select("doc", _copies(mixture.seed).alias("copies"))

@@ -59,7 +59,8 @@ def ratings(labels: DataFrame) -> DataFrame:
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The documents, and how often each, that make up the weighted mixture."""
-    return mixing.mixture_plan(read_table(spark, folder, "documents").withColumn("domain", source_domain()), MIXTURE)
+    docs = read_table(spark, folder, "documents").withColumn("domain", source_domain())
+    return mixing.mixture_plan(docs, MIXTURE, tokenizer_path())
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Corpus operators against brute force on small texts made up for the tests."""
 
+import os
 import random
 import re
 
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from socialmetrics.llm import decontamination, line_chunks, mixing, quality, simhash, toxicity
 from socialmetrics.llm.components import connected_components
@@ -104,6 +106,24 @@ def test_mixture_takes_a_seeded_prefix_of_each_source(spark):
     assert mixing.mixture_plan(docs.limit(0), mixing.Mixture(("source",), {}, share=0.5)).count() == 0
 
 
+def test_mixture_weighs_sources_by_the_tokens_of_the_tokenizer(spark):
+    # made-up texts of ten words each: one token a word, and many
+    texts = {"short": "the " * 10, "long": "xqzvkjwq " * 10}
+    rows = [(n, texts[source], source) for n, source in enumerate(["short", "long"] * 200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    size = {source: len(Tokenizer.from_file(path).encode(text).ids) for source, text in texts.items()}
+    assert size["long"] > 2 * size["short"]
+    mixture = mixing.Mixture(("source",), {}, share=0.2)
+    taken = {source: 0 for source in texts}
+    for row in mixing.mixture_plan(docs, mixture, path).collect():
+        assert row.n_tokens == size[row.source]
+        taken[row.source] += row.n_tokens
+    assert abs(taken["short"] - taken["long"]) <= size["long"]
+    mixed = mixing.mixed(docs, mixture, path)
+    assert mixed.columns == docs.columns and mixed.where("source = 'long'").count() * size["long"] == taken["long"]
+
+
 def test_repeated_passages_keep_their_first_occurrence(spark):
     lines = [prose(100 + n, 12) for n in range(12)]
     rows = [(n, "\n".join([prose(n, 9), *lines, "", prose(50 + n, 9)])) for n in range(6)]
