@@ -39,14 +39,25 @@ BLANK = re.compile(r"[ \n]")
 WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w]|_)+")
 PLAIN = re.compile(r"[!-~À-ÖØ-öø-ž]*")
 #: Splits a full stop or comma from the word before it; they are tokens apart.
-STOP = re.compile(r"[.,](?<=[a-z].)(?=[ \n])")
+STOP = re.compile(r"[.,](?<=[A-Za-z].)(?=[ \n])")
 
 
-def pieces(text: str) -> list[str]:
+def pieces(text: str, specials: list[str]) -> list[str]:
     """The parts of a text between blanks, A-Z in lower case. Tokens never
-    reach over them; concatenating their tokens gives those of the text."""
-    lowered = text.lower() if text.isascii() else text.encode("utf-8", "replace").lower().decode("utf-8")
-    return STOP.sub(r" \g<0>", lowered).replace("\n", " ").split(" ")
+    reach over them; concatenating their tokens gives those of the text. Parts
+    that hold a special string in lower case only keep their spelling, as
+    special strings count only as they are written."""
+    encoded = text if text.isascii() else text.encode("utf-8", "replace")
+    lowered = encoded.lower() if isinstance(encoded, str) else encoded.lower().decode("utf-8")
+    parts = _split(lowered)
+    if not any(special in lowered for special in specials):
+        return parts
+    written = _split(encoded if isinstance(encoded, str) else encoded.decode("utf-8"))
+    return [own if any(special in part for special in specials) else part for part, own in zip(parts, written, strict=True)]
+
+
+def _split(text: str) -> list[str]:
+    return STOP.sub(r" \g<0>", text).replace("\n", " ").split(" ")
 
 
 def text_chunks(text: str, size: int = CHUNK) -> Iterator[str]:
@@ -113,7 +124,7 @@ class PieceCounter(dict):
 
     def text_count(self, text: str | None) -> int:
         """Tokens of a text; NULL has none."""
-        return sum(sum(map(self.__getitem__, pieces(chunk))) for chunk in text_chunks(text)) if text else 0
+        return sum(sum(map(self.__getitem__, pieces(chunk, self.specials))) for chunk in text_chunks(text)) if text else 0
 
     def word_count(self, word: str) -> int:
         """Run the transducer over a word and add up what it emits."""

@@ -57,7 +57,7 @@ class PieceEncoder(dict):
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The token ids of each text; a NULL text has none."""
-        parts = [pieces(text) if text else [] for text in texts]
+        parts = [pieces(text, self.specials) if text else [] for text in texts]
         found = [list(map(self.get, of_text)) for of_text in parts]
         new = {part for of_text, ids in zip(parts, found) if None in ids for part, one in zip(of_text, ids) if one is None}
         if len(self) > ENCODED:

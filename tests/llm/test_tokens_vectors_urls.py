@@ -14,6 +14,7 @@ from socialmetrics.session import new_work_dir
 TEXTS = [
     "Don't we'll I'LL <|endoftext|>x a<|startoftext|> 12345 x²½ ÄÖ ß İ Σς ﬁ 日本語 áb _foo_bar__",
     "x\x1cy\x85 z... .,. a., b.\n\nc,\td. it's'd '' 's", "", None, "hahaha, hahahaha. " * 400, "x.\t", "THE END!! é. ŉ ª µ",
+    "<|ENDOFTEXT|> A<|EndOfText|>b, <|endoftext|><|ENDOFTEXT|> É<|ENDOFTEXT|>.",
 ]
 
 
