@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from socialmetrics.llm.token_counts import with_token_counts
+from socialmetrics.llm.encoder import with_token_counts
 from socialmetrics.session import checkpointed
 
 #: Most sources (leaves of the tree) of a mixture; their totals go to the driver.

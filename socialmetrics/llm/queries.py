@@ -12,9 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from socialmetrics.llm import (
+    collocations,
     decontamination,
+    lexical_search,
     line_chunks,
     mixing,
+    packing,
     quality,
     simhash,
     token_counts,
@@ -38,8 +41,9 @@ MIXTURE = mixing.Mixture(
     max_epochs=4,
     other_weight=0.05,
 )
-#: The id that ends each document in token files.
+#: The ids that end each document in token files and in packed sequences.
 END_ID = 2
+PACKED_END_ID = 1
 
 
 def tokenizer_path() -> str:
@@ -112,3 +116,20 @@ def document_token_index(spark: SparkSession, folder: str) -> DataFrame:
     path = new_work_dir(spark, "token-files")
     token_files.write_token_files(read_table(spark, folder, "documents"), path, tokenizer_path(), END_ID)
     return token_files.token_index(spark, path)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the tokens of each document lie in training sequences of 2,048."""
+    packed = packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_path(), PACKED_END_ID)
+    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    return packing.with_checksums(packed).select(columns)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def documents_by_item(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by its words."""
+    return lexical_search.search_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -1,17 +1,17 @@
-"""Exact token counts from a tokenizer compiled to counting transducers.
-
-The tokenizer splits a text at white space into pieces, a piece into words, and
-a word into the tokens of byte-pair merges. Reading a word from left to right,
-the tokens of every prefix end in one token, which follows from the tokens of
-the shorter prefixes. So a deterministic transducer reads words letter by
-letter; each transition carries the number of tokens it adds to (or takes from)
-the count. States and transitions are compiled when a text first needs them.
-
-White space returns the transducer to its start state from any state. The state
-map of a piece between blanks is therefore a number: what it emits. Maps compose
-by addition. Long texts are therefore read in chunks that end in a blank, and the
-counts of the chunks are added up. Within a run without blanks, a state follows
-from the last letters and states, as far back as the longest token reaches.
+"""Exact token counts from a tokenizer compiled to a counting transducer.
+
+The tokenizer splits a text at white space into pieces, a piece into words, and a
+word into the tokens of byte-pair merges. A deterministic transducer reads a word
+letter by letter, and each transition carries the number of tokens it adds to (or
+takes from) the count. A state holds the last letters that can still become part of
+a longer token, and the token that ends before each of them; nothing else of what
+was read matters. So states are finitely many, and words with different beginnings
+share them. States and transitions are compiled when a text first needs them.
+
+A long text is cut into chunks that different tasks read. White space returns the
+transducer to its start state from any state. Chunks end in a blank, so the map of
+a chunk from states to states and counts is one number, maps compose by addition,
+and a prefix scan over the chunks of a text gives the tokens before each of them.
 """
 
 from __future__ import annotations
@@ -21,43 +21,22 @@ import re
 import unicodedata
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
+from socialmetrics.llm.encoder import PLAIN, WORDS, byte_letters, pieces
 from socialmetrics.llm.shared import add_columns
 
-#: Compiled pieces and transitions that a task keeps before it starts anew.
-COMPILED = 500_000
-#: Letters of the longest pieces and prefixes that are kept.
+#: States, and counted pieces, that a task keeps before it starts anew.
+COMPILED = 300_000
+#: Letters of the longest pieces whose counts are kept.
 KEPT = 100
-#: Letters of a text that are split into pieces at a time, up to the next blank.
+#: Letters of a text that one task reads, up to the next blank.
 CHUNK = 1 << 20
 BLANK = re.compile(r"[ \n]")
-#: Words of a piece, for the letters that the transducer reads itself. Pieces
-#: with others, whose classes depend on the Unicode version, go to the library.
-WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w]|_)+")
-PLAIN = re.compile(r"[!-~À-ÖØ-öø-ž]*")
-#: Splits a full stop or comma from the word before it; they are tokens apart.
-STOP = re.compile(r"[.,](?<=[A-Za-z].)(?=[ \n])")
-
-
-def pieces(text: str, specials: list[str]) -> list[str]:
-    """The parts of a text between blanks, A-Z in lower case. Tokens never
-    reach over them; concatenating their tokens gives those of the text. Parts
-    that hold a special string in lower case only keep their spelling, as
-    special strings count only as they are written."""
-    encoded = text if text.isascii() else text.encode("utf-8", "replace")
-    lowered = encoded.lower() if isinstance(encoded, str) else encoded.lower().decode("utf-8")
-    parts = _split(lowered)
-    if not any(special in lowered for special in specials):
-        return parts
-    written = _split(encoded if isinstance(encoded, str) else encoded.decode("utf-8"))
-    return [own if any(special in part for special in specials) else part for part, own in zip(parts, written, strict=True)]
-
-
-def _split(text: str) -> list[str]:
-    return STOP.sub(r" \g<0>", text).replace("\n", " ").split(" ")
 
 
 def text_chunks(text: str, size: int = CHUNK) -> Iterator[str]:
@@ -69,44 +48,123 @@ def text_chunks(text: str, size: int = CHUNK) -> Iterator[str]:
     yield text[start:]
 
 
-def byte_letters() -> list[str]:
-    """The letter that stands for each byte in the vocabulary: printable bytes
-    stand for themselves, the others for the letters from U+0100 on."""
-    shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    spare = iter(range(0x100, 0x200))
-    return [chr(byte if byte in shown else next(spare)) for byte in range(256)]
+class Merges:
+    """The merges of a byte-pair tokenizer, and which tokens can stand side by side."""
+
+    def __init__(self, pairs: list[tuple[str, str]]):
+        self.rank = {pair: n for n, pair in enumerate(pairs)}
+        #: How each token that merges can make came about: rank, left, right.
+        self.made: dict[str, tuple[int, str, str]] = {}
+        for n, (left, right) in enumerate(pairs):
+            self.made.setdefault(left + right, (n, left, right))
+        self.follows: dict[tuple[str, str], bool] = {}
+        # merging never leaves a token whose parts would have merged otherwise
+        self.made = {token: by for token, by in self.made.items() if self._apart(by[1], by[2], by[0])}
+
+    def can_follow(self, left: str, right: str) -> bool:
+        """Whether merging the letters of both tokens leaves the two tokens."""
+        known = self.follows.get((left, right))
+        if known is None:
+            if len(self.follows) >= COMPILED:
+                self.follows.clear()
+            known = self.follows[left, right] = self._apart(left, right, len(self.rank) + 1)
+        return known
+
+    def _apart(self, left: str, right: str, limit: int) -> bool:
+        """The merges that made both tokens are undone from the last to the first. At
+        each step, the parts that touch must not have a merge of their own that would
+        have come earlier; of equal merges the leftmost comes first."""
+        while self.rank.get((left, right), limit) >= limit:
+            a, b = self.made.get(left), self.made.get(right)
+            if a is None and b is None:
+                return True
+            if b is None or (a is not None and a[0] > b[0]):
+                limit, left = a[0], a[2]
+            else:
+                limit, right = b[0] + 1, b[1]
+        return False
+
+
+#: Letters that can still become part of a longer token and, before each of them and
+#: after the last, the token that ends there and its number, counted from the last.
+State = tuple[str, tuple[tuple[str, int], ...]]
+START: State = ("", (("", 0),))
+
+
+class Transducer:
+    """Counts the tokens of a word letter by letter."""
+
+    def __init__(self, merges: Merges, end: str):
+        self.merges, self.end = merges, end
+        plain = {token.removesuffix(end) if end else token for token in merges.made}
+        #: What a token can begin with, without being complete.
+        self.beginnings = {token[:k] for token in plain for k in range(len(token) + bool(end))}
+        self.restart(START)
+
+    def restart(self, state: State) -> int:
+        """Forget all states but the given one and the start."""
+        self.states: list[State] = []
+        self.numbers: dict[State, int] = {}
+        self.arcs: list[dict[str, tuple[int, int]]] = []  # letter: next state, tokens
+        self.ends: list[dict[str, int]] = []  # last letter of the word: tokens
+        self.number(START)
+        return self.number(state)
+
+    def number(self, state: State) -> int:
+        known = self.numbers.get(state)
+        if known is None:
+            known = self.numbers[state] = len(self.states)
+            self.states.append(state)
+            self.arcs.append({})
+            self.ends.append({})
+        return known
+
+    def count(self, letters: str) -> int:
+        """The tokens of a word, given in the letters of the vocabulary."""
+        at = total = 0
+        for letter in letters[:-1]:
+            arc = self.arcs[at].get(letter)
+            if arc is None:
+                if len(self.states) >= COMPILED:
+                    at = self.restart(self.states[at])
+                arc = self.arcs[at][letter] = self.compile(self.states[at], letter)
+            at, tokens = arc
+            total += tokens
+        tokens = self.ends[at].get(letters[-1])
+        if tokens is None:
+            tokens = self.ends[at][letters[-1]] = self.last_token(self.states[at], letters[-1], self.end)[1]
+        return total + tokens
+
+    def last_token(self, state: State, letter: str, end: str) -> tuple[str, int]:
+        """The token that ends in ``letter``, and the tokens that reading it adds: of all
+        tokens that the last letters form, merging leaves the one that can stand beside
+        the token before it."""
+        letters, path = state
+        for (before, number), k in zip(path, range(len(letters))):
+            token = letters[k:] + letter + end
+            if token in self.merges.made and (not before or self.merges.can_follow(before, token)):
+                return token, number + 1
+        return letter + end, path[-1][1] + 1
+
+    def compile(self, state: State, letter: str) -> tuple[int, int]:
+        token, tokens = self.last_token(state, letter, "")
+        letters, path = state[0] + letter, (*state[1], (token, tokens))
+        k = next(k for k in range(len(letters) + 1) if letters[k:] in self.beginnings)
+        return self.number((letters[k:], tuple((one, number - tokens) for one, number in path[k:]))), tokens
 
 
 class PieceCounter(dict):
-    """Tokens of a piece, by a transducer that is compiled on demand."""
+    """Tokens by piece of text, counted when first seen."""
 
     def __init__(self, path: str):
         super().__init__()
         self.library = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as file:
             model = json.load(file)["model"]
-        self.end = model["end_of_word_suffix"] or ""
         self.specials = [token.content for token in self.library.get_added_tokens_decoder().values()]
-        merges = [tuple(pair.split(" ")) if isinstance(pair, str) else tuple(pair) for pair in model["merges"]]
-        self.rank = {pair: n for n, pair in enumerate(merges)}
-        #: How each token that merges can make came about: rank, left, right.
-        self.made = {}
-        for n, (left, right) in enumerate(merges):
-            self.made.setdefault(left + right, (n, left, right))
+        merges = Merges([tuple(pair.split(" ")) if isinstance(pair, str) else tuple(pair) for pair in model["merges"]])
+        self.transducer = Transducer(merges, model["end_of_word_suffix"] or "")
         self.letters = dict(enumerate(byte_letters()))
-        self.follows: dict[tuple[str, str], bool] = {}
-        self.arcs: dict[str, tuple[str, int]] = {}
-        # merging never leaves a token whose parts would have merged otherwise
-        self.made = {token: by for token, by in self.made.items() if self.can_follow(by[1], by[2], by[0])}
-        #: Lengths of the tokens with the same last letters, longest first.
-        self.lengths: dict[str, list[int]] = {}
-        for token in sorted(self.made, key=len, reverse=True):
-            ended = self.end if self.end and token.endswith(self.end) else ""
-            plain = token.removesuffix(ended)
-            known = self.lengths.setdefault(plain[-3:] + ended, [])
-            if len(plain) not in known:
-                known.append(len(plain))
-        self.longest = max(map(len, self.made), default=1)
 
     def __missing__(self, piece: str) -> int:
         if len(self) >= COMPILED:
@@ -114,77 +172,19 @@ class PieceCounter(dict):
         if piece.isascii() and piece.isalpha():
             count = self.word_count(piece.lower())
         elif PLAIN.fullmatch(piece) and not any(special in piece for special in self.specials):
-            words = WORDS.findall(unicodedata.normalize("NFC", piece).lower())
-            count = sum(map(self.word_count, words))
+            count = sum(map(self.word_count, WORDS.findall(unicodedata.normalize("NFC", piece).lower())))
         else:
             count = len(self.library.encode(piece, add_special_tokens=False).ids)
         if len(piece) <= KEPT:
             self[piece] = count
         return count
 
+    def word_count(self, word: str) -> int:
+        return self.transducer.count(word.encode("utf-8").decode("latin-1").translate(self.letters))
+
     def text_count(self, text: str | None) -> int:
         """Tokens of a text; NULL has none."""
-        return sum(sum(map(self.__getitem__, pieces(chunk, self.specials))) for chunk in text_chunks(text)) if text else 0
-
-    def word_count(self, word: str) -> int:
-        """Run the transducer over a word and add up what it emits."""
-        if len(self.arcs) >= COMPILED:
-            self.arcs.clear()
-        letters = word.encode("utf-8").decode("latin-1").translate(self.letters)
-        # per prefix: its last token, and the tokens it has; those of the first
-        # ``gone`` prefixes are too far back for any token
-        path, gone = [("", 0)], 0
-        for at in range(1, len(letters)):
-            state = self.arcs.get(letters[:at]) if at <= KEPT else None
-            if state is None:
-                if len(path) > 2 * self.longest + KEPT:
-                    gone += len(path) - self.longest
-                    del path[: -self.longest]
-                state = self.next_state(letters[gone:at], path, "")
-                if at <= KEPT:
-                    self.arcs[letters[:at]] = state
-            path.append(state)
-        return self.next_state(letters[gone:], path, self.end)[1]
-
-    def next_state(self, prefix: str, path: list[tuple[str, int]], end: str) -> tuple[str, int]:
-        """The last token of a prefix: of the tokens it ends in, the one that
-        merging leaves beside the last token of what comes before. ``path`` has the
-        state before each letter of ``prefix``, which may lack its first letters."""
-        for length in (*self.lengths.get(prefix[-3:] + end, ()), *self.lengths.get(prefix[-2:] + end, ())):
-            start = len(prefix) - length
-            if start >= 0 and (token := prefix[start:] + end) in self.made:
-                if not path[start][0] or self.can_follow(path[start][0], token):
-                    return token, path[start][1] + 1
-        return prefix[-1] + end, path[-1][1] + 1
-
-    def can_follow(self, left: str, right: str, before: int | None = None) -> bool:
-        """Whether merging the letters of both tokens leaves the two tokens.
-
-        The merges that made them are undone from the last to the first. At each
-        step, the parts that touch must not have a merge of their own that would
-        have come earlier; of equal merges the leftmost comes first.
-        """
-        key = (left, right)
-        if before is None and key in self.follows:
-            return self.follows[key]
-        limit = len(self.rank) + 1 if before is None else before
-        valid = True
-        while True:
-            if self.rank.get((left, right), limit) < limit:
-                valid = False
-                break
-            a, b = self.made.get(left), self.made.get(right)
-            if a is None and b is None:
-                break
-            if b is None or (a is not None and a[0] > b[0]):
-                limit, left = a[0], a[2]
-            else:
-                limit, right = b[0] + 1, b[1]
-        if before is None:
-            if len(self.follows) >= COMPILED:
-                self.follows.clear()
-            self.follows[key] = valid
-        return valid
+        return sum(map(self.__getitem__, pieces(text, self.specials))) if text else 0
 
 
 _counters: dict[str, PieceCounter] = {}
@@ -197,26 +197,56 @@ def piece_counter(path: str) -> PieceCounter:
     return _counters[path]
 
 
-def with_token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """``docs`` with ``n_tokens`` in place of ``text``, counted as in ``count_tokens``."""
+def _counted(texts: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``texts`` with ``n_tokens`` in place of ``text``."""
 
     def make():
         count = piece_counter(tokenizer_path).text_count
         return lambda texts: (list(map(count, texts)),)
 
-    return add_columns(docs, make, "n_tokens bigint", ["text"], drops=("text",))
+    return add_columns(texts, make, "n_tokens bigint", ["text"], drops=("text",))
+
+
+def chunk_counts(texts: DataFrame, tokenizer_path: str, chunk: int = CHUNK) -> DataFrame:
+    """Each text in chunks of about ``chunk`` letters: ``place`` of the chunk in its text,
+    ``start`` (the tokens of the text before it) and ``n_tokens``.
+
+    ``texts`` has ``text`` and ``row``, a number that tells the texts apart; other columns
+    come along. Chunks are dealt over all tasks, so many tasks share one very long
+    text. A run without any blank stays in one chunk.
+    """
+    kept = [field for field in texts.schema.fields if field.name != "text"]
+    target = StructType([*kept, *StructType.fromDDL("place int, text string").fields])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, text in enumerate(batch.column("text").to_pylist()):
+                own = [batch.column(field.name).slice(row, 1) for field in kept]
+                for place, part in enumerate(text_chunks(text or "", chunk)):
+                    columns = [*own, pa.array([place], pa.int32()), pa.array([part], pa.string())]
+                    yield pa.RecordBatch.from_arrays(columns, names=target.names)
+
+    chunks = texts.mapInArrow(cut, target).repartition("row", "place")
+    before = Window.partitionBy("row").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    return _counted(chunks, tokenizer_path).withColumn("start", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048, chunk: int = CHUNK) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_tokens`` and ``over_limit`` per document.
 
     Counts equal those of the library for the tokenizer file, a byte-level BPE
     with word ends, without added begin or end tokens. The file must be readable
     under the same path on every executor. A NULL text counts as empty: 0 bytes,
-    0 tokens. Repeated rows give repeated rows; columns besides ``doc_id`` and
-    ``text`` are ignored.
+    0 tokens. Texts of more than ``chunk`` letters are shared by several tasks. Repeated
+    rows give repeated rows; columns besides ``doc_id`` and ``text`` are ignored. An
+    empty table gives an empty result.
     """
-    texts = docs.select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"))
-    return with_token_counts(texts, tokenizer_path).select(
-        "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    texts = docs.select("doc_id", "text", n_bytes.alias("n_bytes"))
+    is_long = F.coalesce(F.length("text") > chunk, F.lit(False))
+    by_chunk = chunk_counts(texts.where(is_long).withColumn("row", F.monotonically_increasing_id()), tokenizer_path, chunk)
+    long = by_chunk.groupBy("row").agg(
+        F.first("doc_id").alias("doc_id"), F.first("n_bytes").alias("n_bytes"), F.max(F.col("start") + F.col("n_tokens")).alias("n_tokens")
     )
+    counted = _counted(texts.where(~is_long), tokenizer_path).unionByName(long.drop("row"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))

@@ -9,7 +9,6 @@ indexes let a reader take single documents or only the metadata columns.
 from __future__ import annotations
 
 import zlib
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,15 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
-from socialmetrics.llm.token_counts import PLAIN, WORDS, byte_letters, pieces
+from socialmetrics.llm.encoder import TEXTS, piece_encoder
 
-#: Encoded pieces that a task keeps before it starts anew.
-ENCODED = 1_000_000
-#: End of the letters that have the same class and small letter in all versions
-#: of Unicode and no decomposed form in a normalised text.
-PLAIN_END = "\u0130"
 ROW_GROUP_BYTES = 64 << 20
 PAGE_BYTES = 256 << 10
 LAYOUT = {
@@ -39,63 +32,6 @@ LAYOUT = {
 }
 
 
-class PieceEncoder(dict):
-    """Token ids of pieces of text, as bytes of little-endian 32-bit integers.
-
-    For byte-level tokenizers that drop white space: the ids of a text are those
-    of its pieces in order.
-    """
-
-    def __init__(self, path: str):
-        super().__init__()
-        self.library = Tokenizer.from_file(path)
-        self.letters = dict(enumerate(byte_letters()))
-        self.specials = [token.content for token in self.library.get_added_tokens_decoder().values()]
-        together, apart = (self.library.encode(text, add_special_tokens=False).ids for text in ("a \n b", "a b"))
-        if together != apart:
-            raise ValueError(f"{path}: the tokenizer doesn't drop white space")
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The token ids of each text; a NULL text has none."""
-        parts = [pieces(text, self.specials) if text else [] for text in texts]
-        found = [list(map(self.get, of_text)) for of_text in parts]
-        new = {part for of_text, ids in zip(parts, found) if None in ids for part, one in zip(of_text, ids) if one is None}
-        if len(self) > ENCODED:
-            self.clear()
-        self.add(list(new))
-        return [
-            b"".join([self[part] if one is None else one for part, one in zip(of_text, ids)] if None in ids else ids)
-            for of_text, ids in zip(parts, found)
-        ]
-
-    def add(self, new: list[str]) -> None:
-        others = []
-        for part in new:
-            if part.isalpha() and max(part) < PLAIN_END:
-                self[part] = self.word(part.lower())
-            elif PLAIN.fullmatch(part) and not any(special in part for special in self.specials):
-                self[part] = b"".join([self.get(word) or self.word(word) for word in WORDS.findall(part.lower())])
-            else:
-                others.append(part)
-        encoded = self.library.encode_batch_fast(others, add_special_tokens=False)
-        self.update((part, array("I", one.ids).tobytes()) for part, one in zip(others, encoded, strict=True))
-
-    def word(self, word: str) -> bytes:
-        """A word of plain letters or marks goes straight to the library's merges."""
-        letters = word.encode("utf-8").decode("latin-1").translate(self.letters)
-        return array("I", [token.id for token in self.library.model.tokenize(letters)]).tobytes()
-
-
-_encoders: dict[str, PieceEncoder] = {}
-
-
-def _encoder(path: str) -> PieceEncoder:
-    """The encoder of a tokenizer file; a Python worker keeps it over tasks."""
-    if path not in _encoders:
-        _encoders[path] = PieceEncoder(path)
-    return _encoders[path]
-
-
 def encoded(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """``docs`` with ``n_tokens`` and ``token_ids`` in place of ``text``."""
     kept = [field for field in docs.schema.fields if field.name != "text"]
@@ -103,11 +39,10 @@ def encoded(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_path)
+        encoder = piece_encoder(tokenizer_path)
         for batch in batches:
-            # a few long texts can hold as much as thousands of others
-            for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
+            for at in range(0, batch.num_rows, TEXTS):
+                part = batch.slice(at, TEXTS)
                 ids = [one + end for one in encoder.encode(part.column("text").to_pylist())]
                 sizes = np.array([len(one) // 4 for one in ids], np.int64)
                 values = pa.Array.from_buffers(pa.int32(), int(sizes.sum()), [None, pa.py_buffer(b"".join(ids))])
@@ -163,7 +98,9 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
     found = rows.withColumn("doc_id", F.col("doc_id").cast("bigint")).mapInArrow(run, target)
     # one small row per file gives the ids before it; then a window per file
     files = spark.read.parquet(path).groupBy(F.col("_metadata.file_name").alias("file")).agg(F.sum("n_tokens").alias("n"))
-    before = F.coalesce(F.sum("n").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # names count the files up with five digits or more: part-99999, part-100000
+    number = F.regexp_extract("file", r"^part-(\d+)", 1).cast("bigint")
+    before = F.coalesce(F.sum("n").over(Window.orderBy(number, "file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     files = files.select("file", before.alias("before"))
     within = Window.partitionBy("file").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
     start = F.col("before") + F.coalesce(F.sum("n_tokens").over(within), F.lit(0))
