@@ -11,6 +11,7 @@ offsets in the original text.
 from __future__ import annotations
 
 import re
+import uuid
 
 import ahocorasick
 from pyspark.sql import DataFrame
@@ -22,8 +23,9 @@ from socialmetrics.session import checkpointed
 #: Words of an item that form one window; a shorter item is one window.
 WINDOW = 10
 #: Benchmark text per automaton, in bytes. A larger benchmark is scanned for in
-#: several passes, so the memory of a task doesn't depend on its size.
-BLOCK_BYTES = 16 << 20
+#: several passes, so the memory of a task doesn't depend on its size. So much text
+#: holds fewer than a million different words, and there are 1.1 million characters.
+BLOCK_BYTES = 4 << 20
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 FILLER = "\0"
@@ -115,9 +117,22 @@ def _scanned(docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: in
     return found
 
 
+_matchers: dict[str, Matcher] = {}
+
+
+def _matcher(key: str, items, window: int) -> Matcher:
+    """The automaton of one scan; a Python worker keeps it over its tasks."""
+    if key not in _matchers:
+        _matchers.clear()
+        _matchers[key] = Matcher(items.value, window)
+    return _matchers[key]
+
+
 def _scanner(items, window: int):
+    key = uuid.uuid4().hex
+
     def make():
-        matcher = Matcher(items.value, window)
+        matcher = _matcher(key, items, window)
 
         def scan(text: str | None, before: dict | None) -> dict:
             text_words = words(text)

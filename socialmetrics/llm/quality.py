@@ -25,6 +25,8 @@ from socialmetrics.llm.shared import add_columns, labelled_sample
 FEATURES = 1 << 16
 #: Labelled documents that the model is fitted on, at most.
 SAMPLE = 3000
+#: Letters of the longest texts among them; their features go to the driver.
+LONGEST = 50_000
 STEPS = 150
 RIDGE = 1e-5
 #: Words whose weight a task keeps before it starts anew.
@@ -117,9 +119,11 @@ def train_grades(docs: DataFrame, ratings: DataFrame, sample: int = SAMPLE) -> G
     """Fit on the texts of at most ``sample`` rated documents.
 
     ``ratings`` has ``doc_id`` and ``grade``, an integer from 0 up; rows with a NULL
-    are left out. Raises an error when fewer than two grades occur.
+    are left out. If all have one grade, every text gets it. Without any, a text
+    reaches grade 1 with probability 0.5.
     """
     rated = labelled_sample(docs, ratings.where("grade is not null").select("doc_id", "grade"), sample)
+    rated = rated.where(F.coalesce(F.length("text"), F.lit(0)) <= LONGEST)
 
     def make():
         def describe(texts):
@@ -132,7 +136,9 @@ def train_grades(docs: DataFrame, ratings: DataFrame, sample: int = SAMPLE) -> G
     table = rows.select("features", "shares", "grade").toArrow()
     grades = table["grade"].to_numpy().astype(np.int64)
     if len(np.unique(grades)) < 2:
-        raise ValueError("the ratings must hold two grades or more")
+        highest = grades.max(initial=0)
+        known = np.where(np.arange(max(1, highest)) < highest, -40.0, 40.0)  # reached for certain, or never
+        return GradeModel(np.zeros(FEATURES, np.float32), known if len(grades) else np.zeros(1))
     texts = [dict(zip(a, b)) for a, b in zip(table["features"].to_pylist(), table["shares"].to_pylist())]
     return fit_grades(texts, grades, int(grades.max()) + 1)
 
@@ -183,6 +189,10 @@ def grade_documents(docs: DataFrame, ratings: DataFrame, least: int = 1, sample:
 
 
 def without_poor_documents(docs: DataFrame, ratings: DataFrame, least: int = 1, sample: int = SAMPLE) -> DataFrame:
-    """The documents likelier than not to reach grade ``least``, unchanged."""
+    """The documents likelier than not to reach grade ``least``, with all their columns.
+
+    NULL and empty texts are judged as the model's middle position. Repeated rows all
+    stay or all go; an empty table gives an empty result.
+    """
     whole = docs.select(F.struct("*").alias("doc"), "text")
     return with_grades(whole, train_grades(docs, ratings, sample)).where(F.col("graded.reaches")[least - 1] >= 0.5).select("doc.*")

@@ -79,8 +79,9 @@ def maximal_segments(scored: list[tuple[int, float]], cost: float = COST) -> lis
     every word between them costs ``cost``. Segments are disjoint, and none can be
     made longer or shorter without losing score.
     """
-    # of each candidate: start, end, sum up to its start, sum up to its end
-    found: list[tuple[int, int, float, float]] = []
+    # of each candidate: start, end, sum up to its start, sum up to its end, and the
+    # last candidate before it with a smaller sum up to its start
+    found: list[tuple[int, int, float, float, int]] = []
     total, at = 0.0, 0
     for position, score in scored:
         total -= (position - at) * cost
@@ -88,17 +89,17 @@ def maximal_segments(scored: list[tuple[int, float]], cost: float = COST) -> lis
         if score <= 0:
             total += score
             continue
-        start, left, total = position, total, total + score
-        while found:
-            k = len(found) - 1
-            while k >= 0 and found[k][2] >= left:
-                k -= 1
+        start, left, total, k = position, total, total + score, len(found) - 1
+        while True:
+            while k >= 0 and found[k][2] >= left:  # what lies between is never looked at again
+                k = found[k][4]
             if k < 0 or found[k][3] >= total:
                 break
-            start, left = found[k][0], found[k][2]
+            start, _, left, _, before = found[k]
             del found[k:]
-        found.append((start, at, left, total))
-    return [(start, end, right - left) for start, end, left, right in found]
+            k = before
+        found.append((start, at, left, total, k))
+    return [(start, end, right - left) for start, end, left, right, _ in found]
 
 
 def segments_of(text_words: list[bytes], scores: WordScores) -> list[tuple[int, int, float]]:
@@ -153,7 +154,8 @@ def _count_terms(docs: DataFrame, wanted=None) -> DataFrame:
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
     """Learn from the texts of at most ``sample`` documents labelled 0 or 1 in
-    ``labels.toxic``; the prior counts the words of all ``docs``."""
+    ``labels.toxic``; the prior counts the words of all ``docs``. Without documents of
+    both kinds nothing can be learnt, and every text scores 0."""
     spark = docs.sparkSession
     labels = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int"))
     texts = labelled_sample(docs, labels, sample)
@@ -161,7 +163,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     by_class = by_class.withColumnsRenamed({"0": "clean", "1": "toxic"})
     n_clean, n_toxic = (by_class.where(F.length("term") == 0).select("clean", "toxic").first() or (0, 0))[:2]
     if not n_clean or not n_toxic:
-        raise ValueError("the labels must mark some documents as toxic and some as not toxic")
+        return ToxicityModel({}, 1.0, 1.0, 0.0, 1.0, math.inf)
     # Without a prior, a term's evidence can only be larger: what fails here fails anyway.
     odds = F.log((F.col("toxic") + 0.5) / n_toxic) - F.log((F.col("clean") + 0.5) / n_clean)
     error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
@@ -237,7 +239,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, s
 
     ``labels`` holds the labels to learn from: ``doc_id`` and ``toxic``, 0 or 1; other
     values are left out. NULL and empty texts have no passage and a low score.
-    Repeated rows give repeated rows; an empty table gives an empty result.
+    Repeated rows give repeated rows; an empty table gives an empty result. Labels that
+    don't mark both toxic and other documents give the score 0 throughout.
     """
     model = train_toxicity(docs, labels, sample)
     scanned = with_segments(docs.select("doc_id", "text"), model).drop("text")

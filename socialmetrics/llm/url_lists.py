@@ -52,9 +52,9 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     )
 
 
-def _joined_parts(parts: Column, mark: str, part: Callable[[Column, Column], Column]) -> Column:
-    """``part(parts, k)`` for each k from 1 to the number of parts, joined by ``mark``."""
-    return F.transform(F.sequence(F.lit(1), F.size(parts)), lambda k: F.array_join(part(parts, k), mark))
+def _joined_parts(parts: Column, mark: str, longest: int, part: Callable[[Column, Column], Column]) -> Column:
+    """``part(parts, k)`` for each k up to the number of parts and ``longest``, joined by ``mark``."""
+    return F.transform(F.sequence(F.lit(1), F.least(F.size(parts), F.lit(longest))), lambda k: F.array_join(part(parts, k), mark))
 
 
 def check_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
@@ -69,13 +69,16 @@ def check_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     """
     rows = captures.select(F.struct("*").alias("capture"), F.col("url").alias("of_url"), F.col("fetched_at").alias("of_time"))
     visits = rows.select("of_url", "of_time").where("of_url is not null and of_time is not null").distinct()
+    intervals = validity_intervals(changes)
+    # parts beyond those of the longest entries can't be listed, however long a URL is
+    longest = intervals.agg(*[F.coalesce(F.max(F.size(F.split(name, mark))), F.lit(0)) for name, mark in (("host", r"\."), ("path", "/"))]).first()
     host = host_of("of_url")
-    above = _joined_parts(F.split(host, r"\."), ".", lambda parts, k: F.slice(parts, k, F.size(parts)))
-    leading = _joined_parts(F.split(F.rtrim(path_of("of_url"), F.lit("/")), "/"), "/", lambda parts, k: F.slice(parts, F.lit(1), k))
+    above = _joined_parts(F.split(host, r"\."), ".", longest[0], lambda parts, k: F.slice(parts, -k, k))
+    leading = _joined_parts(F.split(F.rtrim(path_of("of_url"), F.lit("/")), "/"), "/", longest[1], lambda parts, k: F.slice(parts, F.lit(1), k))
     keys = visits.where(host != "").select("*", F.explode(above).alias("host"), leading.alias("paths"))
     keys = keys.select("of_url", "of_time", "host", F.explode("paths").alias("path"))
     in_time = (F.col("valid_from") <= F.col("of_time")) & (F.col("valid_until").isNull() | (F.col("of_time") < F.col("valid_until")))
-    matching = keys.join(validity_intervals(changes), ["host", "path"]).where(in_time)
+    matching = keys.join(intervals, ["host", "path"]).where(in_time)
     listed = matching.groupBy("of_url", "of_time").agg(F.array_sort(F.collect_set("list")).alias("found"))
     lists = F.coalesce("found", F.array().cast("array<string>"))
     kept = [F.col("capture")[name].alias(name) for name in captures.columns if name not in ("lists", "blocked")]

@@ -136,18 +136,19 @@ def test_repeated_passages_keep_their_first_occurrence(spark):
 
 
 def test_short_passages_inside_texts_go_from_first_to_last_line(spark):
-    passages = [[prose(1000 + 10 * n + k, 12) for k in range(2 + n % 2)] for n in range(20)]
+    passages = [[prose(1000 + 10 * n + k, 25) for k in range(2 + n % 2)] for n in range(20)]
     rows = [
         (copy * 100 + n, "\n".join([prose(5000 + copy * 100 + n, 9), *lines, prose(7000 + copy * 100 + n, 9)]))
         for n, lines in enumerate(passages)
         for copy in (0, 1)
     ]
-    rows += [(300, "\n".join(["ja"] * 3)), (301, "\n".join(["nein"] * 4))]
+    passages_of_words = {300: "ja", 301: prose(9000, 25)}  # the same line four times
+    rows += [(doc, "\n".join([line] * 4)) for doc, line in passages_of_words.items()]
     cleaned = line_chunks.without_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string"))
     removed = {row.doc_id: row.removed for row in cleaned.collect()}
     for n, lines in enumerate(passages):
         assert removed[n] == [] and removed[100 + n] == list(range(1, 1 + len(lines)))
-    assert removed[300] == [] and removed[301] == [2, 3]
+    assert removed[300] == [] and removed[301] == [2, 3]  # few words stay
 
 
 def test_ordered_grades_on_texts_left_out_of_training(spark):

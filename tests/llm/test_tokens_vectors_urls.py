@@ -5,10 +5,11 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from socialmetrics.llm import token_counts, token_files, url_lists, vector_dedup
+from socialmetrics.llm import encoder, token_counts, token_files, url_lists, vector_dedup
 from socialmetrics.session import new_work_dir
 
 TEXTS = [
@@ -44,17 +45,54 @@ def test_counts_and_files_equal_the_library(spark, docs, path):
         start += len(written)
 
 
-def test_long_runs_and_texts_are_counted_in_bounded_parts(path):
-    library, counter = Tokenizer.from_file(path), token_counts.PieceCounter(path)
+def test_long_runs_are_counted_with_few_states(path, monkeypatch):
+    library = Tokenizer.from_file(path)
     letters = np.random.default_rng(1)
-    for alphabet in ("acgt", "etaoinshr"):  # made-up runs without blanks
-        run = "".join(letters.choice(list(alphabet), 20_000))
-        assert counter.text_count(run) == len(library.encode(run, add_special_tokens=False).ids)
-    assert max(map(len, [*counter, *counter.arcs])) <= token_counts.KEPT
-    text = " ".join(one for one in TEXTS if one)
-    parts = list(token_counts.text_chunks(text, 10))
-    assert len(parts) > 20 and "".join(parts) == text
-    assert sum(map(counter.text_count, parts)) == len(library.encode(text, add_special_tokens=False).ids)
+    for kept in (token_counts.COMPILED, 500):  # the second starts anew within a run
+        monkeypatch.setattr(token_counts, "COMPILED", kept)
+        counter = token_counts.PieceCounter(path)
+        for alphabet in ("acgt", "etaoinshr"):  # made-up runs without blanks
+            run = "".join(letters.choice(list(alphabet), 20_000))
+            assert counter.text_count(run) == len(library.encode(run, add_special_tokens=False).ids)
+        assert len(counter.transducer.states) <= min(kept + 1, 40_000) and not counter
+
+
+def test_words_with_different_beginnings_share_states(path):
+    transducer = token_counts.PieceCounter(path).transducer
+    before = [transducer.count(word) and len(transducer.states) for word in ("qqqxzing", "vvvxzing", "vvvxzings")]
+    assert before[1] - before[0] < before[0] - 1 and before[2] - before[1] <= 1
+
+
+def test_chunks_of_long_texts_add_up(spark, docs, path):
+    library = Tokenizer.from_file(path)
+    whole = {row.doc_id: row.n_tokens for row in token_counts.count_tokens(docs, path).collect()}
+    assert whole == {row.doc_id: row.n_tokens for row in token_counts.count_tokens(docs, path, chunk=10).collect()}
+    rows = docs.selectExpr("doc_id row", "text").where("text is not null")
+    texts = {row.row: row.text for row in rows.collect()}
+    for row in token_counts.chunk_counts(rows, path, 10).collect():
+        before = "".join(list(token_counts.text_chunks(texts[row.row], 10))[: row.place])
+        assert row.start == len(library.encode(before, add_special_tokens=False).ids)
+
+
+def test_encoder_starts_anew_when_its_cache_is_full(docs, path):
+    texts = [row.text for row in docs.collect()]
+    small = encoder.PieceEncoder(path, cache_bytes=300)
+    assert [small.encode([text])[0] for text in texts] == encoder.PieceEncoder(path).encode(texts)
+    assert small.held < 20_000
+
+
+def test_token_files_are_laid_out_for_selective_reads(spark, path):
+    rows = spark.range(3000).selectExpr("id doc_id", "repeat(concat('wort ', id, ' '), 50) text", "'de' lang")
+    out = new_work_dir(spark, "tokens")
+    token_files.write_token_files(rows.coalesce(1), out, path, 2)
+    file = next(name for name in sorted(os.listdir(out)) if name.endswith(".parquet"))
+    group = pq.ParquetFile(os.path.join(out, file)).metadata.row_group(0)
+    columns = {group.column(k).path_in_schema.split(".")[0]: group.column(k) for k in range(group.num_columns)}
+    assert "DELTA_BINARY_PACKED" in columns["doc_id"].encodings and "RLE_DICTIONARY" in columns["token_ids"].encodings
+    assert all(column.has_column_index and column.has_offset_index for name, column in columns.items() if name != "token_ids")
+    one = spark.read.parquet(out).where("doc_id = 77").select("n_tokens")
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(doc_id,77)" in plan and "token_ids" not in plan and one.count() == 1
 
 
 def test_vector_links_equal_brute_force(spark):
@@ -71,6 +109,14 @@ def test_vector_links_equal_brute_force(spark):
     links = np.array([found[n].n_links for n in range(300)])
     assert (links <= near.sum(axis=1)).all() and links.sum() >= 0.97 * near.sum()
     assert all(found[n].n_links == 0 and found[n].kept for n in range(900, 905))
+    group = np.arange(300)
+    for _ in range(300):
+        smaller = np.where(near | np.eye(300, dtype=bool), group, 300).min(axis=1)
+        if (smaller == group).all():
+            break
+        group = smaller
+    if links.sum() == near.sum():
+        assert all(found[n].component_id == group[n] and found[n].kept == (group[n] == n) for n in range(300))
     assert vector_dedup.near_duplicate_vectors(table.limit(0)).count() == 0
 
 
@@ -85,10 +131,31 @@ def test_links_are_found_when_the_sample_holds_none(spark, monkeypatch):
     assert links >= 0.97 * ((vectors @ vectors.T >= 0.93).sum() - len(vectors))
 
 
+def test_vectors_of_every_length_are_searched(spark):
+    rng = np.random.default_rng(9)
+    rows = []
+    for size in (16, 5, 40):  # made-up pairs of near vectors, most of 16 parts
+        for n in range(200 if size == 16 else 10):
+            one = rng.normal(size=size)
+            rows += [(len(rows), one.tolist(), 1), (len(rows) + 1, (one + 0.01 * rng.normal(size=size)).tolist(), 1)]
+    found = vector_dedup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert all(row.n_links >= 1 and row.component_id <= row.vec_id - row.vec_id % 2 for row in found)
+    assert sum(row.kept for row in found) <= len(rows) / 2
+
+
 def test_large_groups_do_not_set_the_visits_alone():
-    counts = np.zeros((100, 50))
-    counts[:, 0], counts[7, 40] = 1, 10_000
-    assert vector_dedup.visits_for(counts, 0.99) == 1
+    query, place, n = np.r_[np.arange(100), 7], np.r_[np.zeros(100, int), 40], np.r_[np.ones(100), 10_000]
+    assert vector_dedup.visits_for(query, place, n, 0.98) == 1
+    assert vector_dedup.visits_for(query, place, n, 1.0) == 41
+
+
+def test_places_count_the_nearer_cells():
+    rng = np.random.default_rng(2)
+    index = vector_dedup.MultiIndex(vector_dedup.unit(rng.normal(size=(500, 6))), 5)
+    queries = vector_dedup.unit(rng.normal(size=(20, 6)))
+    for place in (0, 3, 24):
+        cells = np.array([order[place] for order in index.cells(queries)])
+        assert (index.places(queries, cells) == place).all()
 
 
 def test_urls_are_checked_against_the_lists_of_their_time(spark):
@@ -116,3 +183,10 @@ def test_captures_meet_only_the_entries_of_their_own_paths(spark):
     plan = checked._jdf.queryExecution().optimizedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join Inner" in line]
     assert joins and all("host" in line and "path" in line for line in joins)
+
+
+def test_very_long_urls_are_checked_in_few_parts(spark):
+    # made up: a path of 50,000 parts below a listed one
+    changes = spark.sql("select 'spam' list, 'shop.example/a' entry, timestamp'2024-01-01' changed_at, true listed")
+    pages = spark.sql("select concat('http://shop.example/a', repeat('/b', 50000)) url, timestamp'2024-02-01' fetched_at")
+    assert url_lists.check_captures(pages, changes).select("lists").first().lists == ["spam"]
