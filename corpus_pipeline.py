@@ -2,7 +2,9 @@
 
 Each stage takes (spark, docs, folder) and returns a DataFrame. It works on all
 that the stage before it kept; all but the last return the columns of
-``documents``. The folder holds the tables ``labels`` and ``benchmark``.
+``documents``. The folder holds the tables ``labels`` and ``benchmark``. NULL and empty
+texts are documents like others: they are near copies of each other, and hold no
+benchmark passage. An empty table passes through all stages.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from socialmetrics.llm import decontamination, mixing, quality, queries, simhash, token_files
 from socialmetrics.llm.shared import read_table
@@ -33,10 +36,10 @@ def remove_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The weighted mixture of sources, each document once at most."""
-    columns = docs.columns
     target = replace(queries.MIXTURE, max_epochs=1)
-    docs = docs.withColumn("domain", queries.source_domain())
-    return mixing.mixed(docs, target, queries.tokenizer_path()).select(columns)
+    columns = ["doc_id", "text", "lang", "source", queries.source_domain().alias("domain")]
+    rows = docs.select(F.struct("*").alias("whole"), *columns)  # an own column named domain stays
+    return mixing.mixed(rows, target, queries.tokenizer_path()).select("whole.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
