@@ -178,8 +178,10 @@ def test_cuts_follow_the_content():
 
 def test_toxicity_scores_on_texts_left_out_of_training(spark):
     def text(n):
-        own, insults = prose(n, 80), random.Random(n).choices(["grump", "zwack", "bork", "fnord"], k=12)
-        return own if n % 5 else f"{own[:200]} {' '.join(insults)} {own[200:]}"
+        words, rng = prose(n, 80).split(), random.Random(n)
+        if n % 5 == 0:  # a passage in which every second word is an insult
+            words[30:54:2] = rng.choices(["grump", "zwack", "bork", "fnord"], k=12)
+        return " ".join(words)
 
     docs = spark.createDataFrame([(n, text(n)) for n in range(900)] + [(1000, None), (1001, "")], "doc_id long, text string")
     labels = docs.where("doc_id < 600").selectExpr("doc_id", "cast(doc_id % 5 = 0 as int) toxic")
