@@ -21,12 +21,15 @@ from socialmetrics.operators import (
     domains,
     dossiers,
     enrich,
+    explanations,
     indicators,
     known_amounts,
     quality,
     requests,
     selection,
+    selection_counts,
     timeline,
+    uncertainty,
 )
 from socialmetrics.plans import jobs
 from socialmetrics.session import checkpointed, new_work_dir
@@ -263,6 +266,39 @@ def dossier_moves(spark: SparkSession, folder: str) -> DataFrame:
     return dossiers.dossier_moves(open_tables(spark, folder).case_records)
 
 
+def entry_cohort_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """What case files cost in the years after they enter support."""
+    return explanations.entry_cohort_costs(open_tables(spark, folder).case_records)
+
+
+# Explanations and uncertainty ----------------------------------------------
+
+
+def cost_change_decomposition(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes in net expense by persons, months and cost per month."""
+    return explanations.cost_change_decomposition(_enriched(spark, folder))
+
+
+def case_mix_adjusted_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """Net expense beside what the same households cost elsewhere."""
+    return explanations.case_mix_adjusted_costs(_enriched(spark, folder))
+
+
+def component_combinations(spark: SparkSession, folder: str) -> DataFrame:
+    """Benefits and incomes that case files often have together."""
+    return explanations.component_combinations(_enriched(spark, folder))
+
+
+def net_expense_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Net expense per person with 95% intervals."""
+    return uncertainty.net_expense_intervals(_enriched(spark, folder))
+
+
+def smoothed_assistance_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Assistance rates drawn towards the general level."""
+    return uncertainty.smoothed_assistance_rates(_enriched(spark, folder))
+
+
 # Approximations ------------------------------------------------------------
 
 
@@ -333,7 +369,7 @@ def annual_extract_cutoff(case_records: DataFrame, days: int = 75) -> tuple[dt.d
     of the last support year closes ``days`` after that year ends; later
     exports are corrections."""
     row = case_records.agg(F.max("N_Jahr"), F.max("exported_at")).first()
-    last_year, latest = row[0], row[1]
+    last_year, latest = row[0] or 1970, row[1] or dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)  # no records yet
     cutoff = dt.datetime(last_year + 1, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(days=days)
     return cutoff, latest
 
@@ -448,6 +484,12 @@ def serve_view_requests(spark: SparkSession, folder: str) -> DataFrame:
     return requests.serve_view_requests(t.view_requests, published_tables(spark, folder))
 
 
+def selection_dossier_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct case files that each saved request covers as a whole."""
+    patterns = selection_counts.presence_patterns(_enriched(spark, folder))
+    return selection_counts.selection_dossier_counts(open_tables(spark, folder).view_requests, patterns)
+
+
 def repair_view_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Saved requests with misspelt names and menu labels repaired."""
     t = open_tables(spark, folder)
