@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from socialmetrics.llm.encoder import TEXTS, piece_encoder
-from socialmetrics.llm.shared import add_columns
 
 #: Text of one group in bytes: it gives about a thousand sequences or more, so that the
 #: last one, which may stay half empty, hardly counts.
@@ -92,8 +91,9 @@ def pack_documents(
     """The pieces of all documents with their places in sequences of ``length`` tokens.
 
     One row per piece: ``doc_id``, ``start`` (tokens of the document before it),
-    ``doc_tokens`` (with the end token), ``token_ids``, ``sequence_id`` and ``offset`` (tokens
-    of the sequence before it). The pieces of a sequence follow each other without a
+    ``doc_tokens`` (with the end token), ``token_ids``, ``length``, ``sequence_id``, ``offset``
+    (tokens of the sequence before it) and ``ids_crc32`` (CRC-32 of the ids as little-endian
+    32-bit integers, to check written sequences). The pieces of a sequence follow each other without a
     gap; what is left at its end is for padding. A NULL or empty text is the end
     token alone. Repeated rows are packed each. An empty table gives an empty result.
     """
@@ -102,10 +102,13 @@ def pack_documents(
     # the order depends on the pieces alone, so a repeated task packs them alike
     draw = F.xxhash64(F.lit(seed), "doc_id", "start", "token_ids")
     pieces = pieces.withColumn("draw", draw).withColumn("group", F.pmod("draw", F.lit(size // group_bytes + 1)))
-    target = StructType([*pieces.schema.fields[:4], *StructType.fromDDL("sequence_id bigint, offset bigint").fields])
+    added = StructType.fromDDL("length bigint, sequence_id bigint, offset bigint, ids_crc32 bigint")
+    target = StructType([*pieces.schema.fields[:4], *added.fields])
 
     def pack(table: pa.Table) -> pa.Table:
-        sizes = table["token_ids"].combine_chunks().value_lengths().to_numpy().astype(np.int64)
+        lists = table["token_ids"].combine_chunks()
+        cuts, ids = 4 * lists.offsets.to_numpy().astype(np.int64), memoryview(lists.values.to_numpy()).cast("B")
+        sizes = np.diff(cuts) // 4
         order = np.lexsort((table["draw"].to_numpy(), -sizes))
         sequence = np.empty(len(sizes), np.int64)
         sequence[order] = first_fit(sizes[order], length)
@@ -115,17 +118,8 @@ def pack_documents(
         first = np.r_[True, np.diff(sequence[order]) > 0]
         offset = np.empty(len(sizes), np.int64)
         offset[order] = before - np.maximum.accumulate(np.where(first, before, 0))
-        ids = (table["group"].to_numpy() << 32) + sequence
-        return table.select(target.names[:4]).append_column("sequence_id", pa.array(ids)).append_column("offset", pa.array(offset))
+        sums = np.array([zlib.crc32(ids[a:b]) for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())], np.int64)
+        columns = [sizes, (table["group"].to_numpy() << 32) + sequence, offset, sums]
+        return pa.Table.from_arrays([*[table[name] for name in target.names[:4]], *map(pa.array, columns)], names=target.names)
 
     return pieces.groupBy("group").applyInArrow(pack, target)
-
-
-def with_checksums(rows: DataFrame) -> DataFrame:
-    """``rows`` with ``length`` and ``ids_crc32`` (CRC-32 of the ids as little-endian 32-bit
-    integers) in place of ``token_ids``."""
-
-    def make():
-        return lambda lists: (list(map(len, lists)), [zlib.crc32(np.array(ids, "<i4")) for ids in lists])
-
-    return add_columns(rows, make, "length bigint, ids_crc32 bigint", ["token_ids"], drops=("token_ids",))

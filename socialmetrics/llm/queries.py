@@ -121,8 +121,7 @@ def document_token_index(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where the tokens of each document lie in training sequences of 2,048."""
     packed = packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_path(), PACKED_END_ID)
-    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
-    return packing.with_checksums(packed).select(columns)
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:

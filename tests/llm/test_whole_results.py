@@ -64,7 +64,7 @@ def test_every_token_lies_in_one_sequence(docs, texts, path):
         assert [at for at, _ in sorted(places)] == ends[:-1] and ends[-1] <= 64
     assert 64 * len(by_sequence) < 1.05 * sum(n for places in by_sequence.values() for _, n in places)
     assert packing.pack_documents(docs.limit(0), path, 1).count() == 0
-    first = packing.with_checksums(packing.pack_documents(docs.where("doc_id = 3"), path, 1)).first()
+    first = packing.pack_documents(docs.where("doc_id = 3"), path, 1).first()
     assert (first.length, first.ids_crc32) == (len(ids[3]), zlib.crc32(struct.pack(f"<{len(ids[3])}I", *ids[3])))
 
 
