@@ -191,6 +191,39 @@ def size_class_cost_indicators(enriched: DataFrame, bounds=SIZE_CLASS_BOUNDS) ->
     )
 
 
+def municipality_reports(source: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Every value of the combined indicator tables beside those of the municipality's peers.
+
+    ``source`` has ``dataset``, ``year``, ``municipality_nr`` (NULL for ``Alle``), ``municipality``,
+    ``case_type``, ``name`` and ``value``. Peers are the municipalities of the same size class
+    that year with a value, itself included. Adds ``size_class``, ``peers``, the ``median`` of
+    their values, the ``position`` from the highest value down, and ``all_value``, the value of
+    ``Alle``. Without a known population there are no peers.
+    """
+    population = enriched.groupBy(F.col("N_Jahr").alias("year"), F.col("N_GemeindeNr").alias("municipality_nr"))
+    population = population.agg(F.max("Einwohnerzahl").alias("pop")).where("pop is not null")
+    classes = population.select("year", "municipality_nr", size_class("pop").alias("size_class"))
+    rows = source.where("municipality_nr is not null").join(classes, ["year", "municipality_nr"], "left")
+    # a window holds one row per municipality of a size class
+    alike = Window.partitionBy("dataset", "year", "case_type", "name", "size_class")
+    known = F.col("size_class").isNotNull()
+    position = F.when(F.col("value").isNotNull(), F.rank().over(alike.orderBy(F.col("value").desc_nulls_last())))
+    rows = rows.withColumns({
+        "peers": F.when(known, F.count("value").over(alike)),
+        "median": F.when(known, F.median("value").over(alike)),
+        "position": F.when(known, position).cast("bigint"),
+    })
+    total = source.where("municipality_nr is null").select(
+        F.col("dataset").alias("of_dataset"), F.col("year").alias("of_year"), F.col("case_type").alias("of_type"),
+        F.col("name").alias("of_name"), F.col("value").alias("all_value"),
+    )
+    same = (F.col("dataset") == F.col("of_dataset")) & (F.col("year") == F.col("of_year")) & (F.col("name") == F.col("of_name"))
+    joined = rows.join(total, same & F.col("case_type").eqNullSafe(F.col("of_type")), "left")
+    return joined.select(
+        "dataset", "year", "municipality_nr", "municipality", "case_type", "name", "value", "size_class", "peers", "median", "position", "all_value"
+    )
+
+
 def year_over_year_change(cost_long: DataFrame) -> DataFrame:
     """Each cost indicator against the same indicator of the previous year.
 

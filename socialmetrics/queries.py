@@ -460,6 +460,13 @@ def write_case_records_by_year(spark: SparkSession, folder: str, out_dir: str |
     return jobs.write_case_records_by_year(open_tables(spark, folder).case_records, out)
 
 
+def municipality_reports(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write each municipality its benchmark report; return all of them."""
+    t = open_tables(spark, folder)
+    out = out_dir or new_work_dir(spark, "municipality-reports")
+    return jobs.write_municipality_reports(t.case_records, t.population, t.labels, out)
+
+
 def quarantine_case_records(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write accepted and quarantined rows; return the quarantined ones."""
     t = open_tables(spark, folder)
@@ -559,6 +566,12 @@ def stream_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return streaming.stream_late_arrivals(spark, records, new_work_dir(spark, "stream-late"))
 
 
+def maintain_case_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Every different case record once, kept from a stream of extract files."""
+    records = streaming.case_record_stream(spark, _extract_files(folder, "case_records"))
+    return streaming.maintain_case_store(spark, records, new_work_dir(spark, "case-store"))
+
+
 def stream_view_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Requests answered as they arrive, each request id once."""
     published = published_tables(spark, folder)

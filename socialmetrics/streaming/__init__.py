@@ -5,6 +5,7 @@ from socialmetrics.streaming.jobs import (
     COMPONENTS,
     COSTS,
     case_record_stream,
+    maintain_case_store,
     stream_indicator_table,
     stream_late_arrivals,
     stream_view_requests,
@@ -16,6 +17,7 @@ __all__ = [
     "COMPONENTS",
     "COSTS",
     "case_record_stream",
+    "maintain_case_store",
     "stream_indicator_table",
     "stream_late_arrivals",
     "stream_view_requests",
