@@ -21,9 +21,10 @@ from socialmetrics.llm.components import connected_components
 from socialmetrics.llm.shared import add_columns
 from socialmetrics.session import checkpointed
 
-#: Vectors per cell on average, and centroids per half at most. The grid grows with the
-#: vectors, so a cell, and with it the comparisons of a vector, stay as they are.
-PER_CELL, MOST_CENTROIDS = 48, 4096
+#: Vectors of the largest label per cell on average, and centroids per half at most. The
+#: grid grows with the vectors, so a cell, and with it the comparisons of a vector, stay
+#: as they are.
+PER_CELL, MOST_CENTROIDS = 128, 4096
 #: Vectors that the codebooks are fitted on: so many, or so many per centroid.
 SAMPLE, PER_CENTROID = 10_000, 16
 #: Further vectors whose near neighbours are looked up among all, at most.
@@ -251,11 +252,11 @@ def near_duplicate_vectors(
     rows = rows.withColumn("usable", F.coalesce(usable, F.lit(False)))
     distinct = rows.where("usable").groupBy("label", "embedding").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
     distinct = checkpointed(distinct.withColumns({"node": F.monotonically_increasing_id(), "size": F.size("embedding")}))
-    sizes = distinct.groupBy("size").count()
-    width, n = sizes.agg(F.max_by("size", F.struct("count", "size")), F.sum("count")).first()
+    sizes = distinct.groupBy("size", "label").count().groupBy("size").agg(F.sum("count").alias("n"), F.max("count").alias("largest"))
+    width, n, largest = sizes.agg(F.max_by("size", F.struct("n", "size")), F.sum("n"), F.max("largest")).first()
     if width is None:
         return rows.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    centroids = centroids or min(MOST_CENTROIDS, max(4, round((n / PER_CELL) ** 0.5)))
+    centroids = centroids or min(MOST_CENTROIDS, max(4, round((largest / PER_CELL) ** 0.5)))
     fitted_on = max(SAMPLE, PER_CENTROID * centroids)
     # the index is fitted on vectors of the most frequent length
     drawn = distinct.where(F.col("size") == width).orderBy(F.xxhash64("embedding", "label")).limit(fitted_on + QUERIES)
