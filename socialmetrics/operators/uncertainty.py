@@ -62,6 +62,16 @@ def _limits(table: pa.Table) -> pa.Table:
     return pa.Table.from_arrays([*[found[name].combine_chunks() for name in KEYS], *ends], names=[*KEYS, "low", "high"])
 
 
+def _limits_of_small_groups(table: pa.Table) -> pa.Table:
+    """The limits of many groups that have one part each."""
+    keys = [table["year"].to_numpy(), table["municipality_nr"].fill_null(-1).to_numpy()]
+    keys.append(table["municipality"].fill_null("").combine_chunks().dictionary_encode().indices.to_numpy())
+    order = np.lexsort(keys)
+    table, keys = table.take(pa.array(order)), np.stack(keys)[:, order]
+    starts = np.flatnonzero(np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)]).tolist()
+    return pa.concat_tables([_limits(_replicated(table.slice(a, b - a))) for a, b in zip(starts, [*starts[1:], len(table)])])
+
+
 def net_expense_intervals(enriched: DataFrame) -> DataFrame:
     """Net expense per person with the middle 95% of its bootstrap distribution, per year and
     municipality and for ``Alle``.
@@ -91,12 +101,17 @@ def net_expense_intervals(enriched: DataFrame) -> DataFrame:
     same = F.lit(True)
     for name in KEYS:
         same = same & F.col(name).eqNullSafe(F.col(f"of_{name}"))
-    parts = files.join(sizes, same).select(*KEYS, F.pmod(F.xxhash64(*file), "parts").cast("int").alias("part"), F.col("net").cast("double").alias("net"), "persons")
+    parts = files.join(sizes, same).select(*KEYS, F.pmod(F.xxhash64(*file), "parts").cast("int").alias("part"), F.col("net").cast("double").alias("net"), "persons", "parts")
+    limits_schema = f"{GROUP}, low double, high double"
+    # most groups are small, so one call takes about a part's worth of them
+    calls = groups.agg(F.coalesce(F.sum("dossiers"), F.lit(0))).first()[0] // PART + 1
+    small = parts.where("parts = 1").withColumn("call", F.pmod(F.xxhash64(*KEYS), F.lit(calls * 8)))
+    small = small.groupBy("call").applyInArrow(_limits_of_small_groups, limits_schema)
     schema = f"{GROUP}, part int, net array<double>, persons array<double>"
-    replicates = parts.groupBy(*KEYS, "part").applyInArrow(_replicated, schema)
+    replicates = parts.where("parts > 1").groupBy(*KEYS, "part").applyInArrow(_replicated, schema)
     # thousands of parts are added up in two steps
     replicates = replicates.withColumn("part", F.col("part") % 64).groupBy(*KEYS, "part").applyInArrow(_added, schema)
-    limits = replicates.groupBy(*KEYS).applyInArrow(_limits, f"{GROUP}, low double, high double")
+    limits = replicates.groupBy(*KEYS).applyInArrow(_limits, limits_schema).unionByName(small)
     limits = limits.withColumnsRenamed({name: f"of_{name}" for name in KEYS})
     joined = groups.join(limits, same, "left")
     ends = [F.coalesce(name, "NettoaufwandpP").alias(name) for name in ("low", "high")]
