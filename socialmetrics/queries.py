@@ -18,6 +18,7 @@ from socialmetrics.operators import (
     analytics,
     approximate,
     comparisons,
+    corrections,
     domains,
     dossiers,
     enrich,
@@ -25,6 +26,7 @@ from socialmetrics.operators import (
     indicators,
     known_amounts,
     quality,
+    regions,
     requests,
     selection,
     selection_counts,
@@ -266,6 +268,12 @@ def dossier_moves(spark: SparkSession, folder: str) -> DataFrame:
     return dossiers.dossier_moves(open_tables(spark, folder).case_records)
 
 
+def support_regions(spark: SparkSession, folder: str) -> DataFrame:
+    """Regions of municipalities between which case files seldom move."""
+    t = open_tables(spark, folder)
+    return regions.support_regions(t.case_records, t.labels)
+
+
 def entry_cohort_costs(spark: SparkSession, folder: str) -> DataFrame:
     """What case files cost in the years after they enter support."""
     return explanations.entry_cohort_costs(open_tables(spark, folder).case_records)
@@ -331,6 +339,11 @@ def duplicate_record_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_record_report(open_tables(spark, folder).case_records)
 
 
+def link_corrected_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Case records with corrected ones replaced by their corrections."""
+    return corrections.link_corrected_records(open_tables(spark, folder).case_records)
+
+
 def unmatched_municipalities(spark: SparkSession, folder: str) -> DataFrame:
     """Years and numbers whose rows drop out of the indicators."""
     t = open_tables(spark, folder)
