@@ -133,6 +133,25 @@ def test_selections_cover_as_many_case_files_as_counted_one_by_one(spark, enrich
         assert len(found) == len(expected) and {row.request_id: row.dossiers for row in found} == expected
 
 
+@pytest.mark.parametrize("wide", [1, 3, 16])
+def test_case_files_in_many_municipalities_count_once_a_selection(spark, monkeypatch, wide):
+    monkeypatch.setattr(selection_counts, "WIDE", wide)
+    rng = random.Random(3)
+    places = [f"Ort {k}" for k in range(7)]
+    # case files stay in one municipality, move up to five times, or are placeholders seen everywhere
+    rows = [(n, rng.choice(places), rng.randrange(2018, 2022), rng.choice(["SHDossier", "InkassoDossier", None])) for n in range(60) for _ in range(n % 6 + 1)]
+    rows += [(number, place, 2020, "SHDossier") for number in (None, 999) for place in places]
+    enriched = spark.createDataFrame(rows, "N_DossierNr long, GDENAME string, N_Jahr int, case_type string")
+    asked = [(n, "caseload", rng.choice([None, [2018], [2019, 2020]]), rng.sample(places, rng.randrange(1, 7)), rng.choice([None, ["SHDossier"], ["InkassoDossier", "SHDossier"]])) for n in range(80)]
+    schema = "request_id long, dataset string, years array<int>, municipalities array<string>, case_types array<string>"
+    found = selection_counts.selection_dossier_counts(spark.createDataFrame(asked, schema), selection_counts.presence_patterns(enriched)).collect()
+    expected = {
+        n: len({one[0] for one in rows if one[1] in chosen and (years is None or one[2] in years) and (kinds is None or one[3] in kinds)})
+        for n, _, years, chosen, kinds in asked
+    }
+    assert {row.request_id: row.dossiers for row in found} == expected
+
+
 def test_component_sets_equal_brute_force(spark):
     names = [name for name, _ in COMPONENTS if not name.startswith("Total")][:6]
     column = dict(COMPONENTS)
