@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from socialmetrics.catalogue import COMPONENTS
 from socialmetrics.functions import null_mask
+from socialmetrics.operators.joins import bounded_broadcast
 from socialmetrics.session import checkpointed
 
 AMOUNTS = [column for name, column in COMPONENTS if not name.startswith("Total")]
@@ -111,26 +112,32 @@ def link_corrected_records(case_records: DataFrame, extract_days: int = 75, leas
     columns = case_records.columns
     extract_closed = F.make_timestamp(F.col("N_Jahr") + 1, *[F.lit(part) for part in (1, 1, 0, 0, 0)], F.lit("UTC")) + F.make_dt_interval(F.lit(extract_days + 1))
     records = case_records.withColumn("record", _record_key(columns))
+    # few records come again, so only these are gathered by key; the others stay where they are
+    repeated = bounded_broadcast(checkpointed(records.groupBy("record").count().where("count > 1").select("record")))
+    again = records.join(repeated, "record", "left_semi").dropDuplicates(["record"])
+    records = records.join(repeated, "record", "left_anti").unionByName(again)
     late = F.col("exported_at") >= extract_closed
-    touched = case_records.where(late & F.col("N_DossierNr").isNotNull()).select(*HOUSEHOLD).distinct()
-    values = F.array(*[F.col(name).cast("decimal(20,2)") for name in FIELDS])
+    touched = bounded_broadcast(case_records.where(late & F.col("N_DossierNr").isNotNull()).select(*HOUSEHOLD).distinct())
+    # up to 18 digits a value takes 8 bytes, beyond that 24
+    values = F.array(*[F.col(name).try_cast("decimal(18,2)") for name in FIELDS])
     households = records.join(touched, HOUSEHOLD, "left_semi").select(*HOUSEHOLD, "record", "exported_at", late.alias("late"), values.alias("values"))
-    pairs = checkpointed(_pairs(checkpointed(households.dropDuplicates(["record"]))))
+    pairs = checkpointed(_pairs(checkpointed(households)))
 
     # equally certain pairs go to the records next to each other in time
     likely = pairs.where("late").withColumn("probability", F.round(_fitted(pairs, rounds), 3)).where(F.col("probability") >= least_probability)
     nearest = Window.partitionBy("later").orderBy(F.desc("probability"), F.desc("earlier_at"), "earlier")
     soonest = Window.partitionBy("earlier").orderBy(F.desc("probability"), "later_at", "later")
     ranked = likely.withColumn("of_later", F.row_number().over(nearest)).withColumn("of_earlier", F.row_number().over(soonest))
-    links = checkpointed(ranked.where("of_later = 1 and of_earlier = 1").select("later", "earlier", "probability"))
+    # corrections are few beside the records, which then stay where they are
+    links = bounded_broadcast(checkpointed(ranked.where("of_later = 1 and of_earlier = 1").select("later", "earlier", "probability")))
 
-    before = records.select(F.col("record").alias("earlier"), "exported_at", "N_Aufwand", "N_Ertrag").join(links, "earlier").dropDuplicates(["earlier"])
+    before = records.select(F.col("record").alias("earlier"), "exported_at", "N_Aufwand", "N_Ertrag").join(links, "earlier")
     previous = F.struct(
         F.col("exported_at").alias("previous_exported_at"),
         F.col("N_Aufwand").alias("previous_Aufwand"),
         F.col("N_Ertrag").alias("previous_Ertrag"),
         F.col("probability").alias("previous_probability"),
     )
-    corrections = before.select(F.col("later").alias("record"), previous.alias("previous"))
-    current = records.dropDuplicates(["record"]).join(links.select(F.col("earlier").alias("record")), "record", "left_anti")
+    corrections = bounded_broadcast(checkpointed(before.select(F.col("later").alias("record"), previous.alias("previous"))))
+    current = records.join(links.select(F.col("earlier").alias("record")), "record", "left_anti")
     return current.join(corrections, "record", "left").select(*columns, "previous.*")
